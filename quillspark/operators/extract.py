@@ -245,6 +245,20 @@ def _chunks(batches):
             yield batch.slice(start, CHUNK_ROWS)
 
 
+def _ship_helpers() -> None:
+    """Pickle this package's helpers by value into each task.
+
+    The parse functions then travel with the task itself, so executors need
+    no installed copy of the package (``--py-files`` works as well).
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    root = sys.modules[__name__.split(".")[0]]
+    cloudpickle.register_pickle_by_value(root)
+
+
 def _arrow_schema(struct):
     from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -252,6 +266,7 @@ def _arrow_schema(struct):
 
 
 def _pages(df: DataFrame) -> DataFrame:
+    _ship_helpers()
     return df.select("url", "page_id", "fetched_at", "html")
 
 
@@ -324,6 +339,7 @@ def mark_ready(pages: DataFrame, marker_column: str = "marker") -> DataFrame:
     ``marker_column`` names a string column with the class to look for (NULL
     means the page kind has no marker and is never ready).
     """
+    _ship_helpers()
     arrow = _arrow_schema(READY_PARSED)
 
     def run(batches):

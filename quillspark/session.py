@@ -8,9 +8,7 @@ only when the caller passes it, as tests do.
 
 from __future__ import annotations
 
-import os
 import uuid
-import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -69,40 +67,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the checkpoint root, unique to this call."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-_SHIPPED: set = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on executors (once per application).
-
-    A deployment that already passes the package with ``--py-files`` needs
-    nothing; otherwise the package is zipped into the shared checkpoint folder
-    and added with ``addPyFile``. Sessions without a checkpoint folder (local
-    use) rely on the executors sharing the driver's Python path.
-    """
-    sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
-        return
-    _SHIPPED.add(app)
-    if "quillspark" in (sc.getConf().get("spark.submit.pyFiles", "") or ""):
-        return
-    try:
-        root = checkpoint_root(spark)
-    except RuntimeError:
-        return
-    if "://" in root and not root.startswith("file:"):
-        return
-    target_dir = root.replace("file:", "", 1) if root.startswith("file:") else root
-    os.makedirs(target_dir, exist_ok=True)
-    pkg = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(target_dir, f"quillspark-{app}.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for base, _, files in os.walk(pkg):
-            for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
-                    full = os.path.join(base, f)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
-    sc.addPyFile(target)
