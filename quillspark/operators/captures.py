@@ -71,6 +71,20 @@ def latest_capture_per_url(captures: DataFrame) -> DataFrame:
     )
 
 
+def latest_capture_keys(captures: DataFrame) -> DataFrame:
+    """``(url, page_id, fetched_at)`` of each URL's latest capture.
+
+    Reads only the narrow columns, never ``html``: the page bodies are the
+    bulk of the table, so jobs that pick captures before parsing them use
+    this and learn about each body from the fetched rows themselves.
+    """
+    per_page = captures.select("url", "page_id", "fetched_at").distinct()
+    best = per_page.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("best"))
+    return best.select(
+        "url", F.col("best.page_id").alias("page_id"), F.col("best.fetched_at").alias("fetched_at")
+    )
+
+
 def latest_pages(captures: DataFrame, latest: DataFrame | None = None, urls: DataFrame | None = None,
                  url_filter=None) -> DataFrame:
     """Full rows (with ``html``) of the latest capture of each URL.
@@ -81,19 +95,22 @@ def latest_pages(captures: DataFrame, latest: DataFrame | None = None, urls: Dat
     by URL pattern on both sides of the join, so the scan of the page bodies
     is filtered as well. The body is fetched by a semi-join on ``page_id``:
     the winning ids are small and, when they fit, adaptive execution
-    broadcasts them. Copies of a page_id are identical and are collapsed.
+    broadcasts them, so the bodies are read in place and never shuffled.
+
+    Repeated deliveries of a page_id are identical and all pass the join;
+    callers parse the rows and collapse copies on the narrow parsed output
+    (``distinct()``), which is far cheaper than de-duplicating page bodies.
     """
     if url_filter is not None:
         captures = captures.filter(url_filter)
     if latest is None:
-        latest = latest_capture_per_url(captures)
+        latest = latest_capture_keys(captures)
     elif url_filter is not None:
         latest = latest.filter(url_filter)
     winners = latest.select("url", "page_id")
     if urls is not None:
         winners = winners.join(urls.select("url").distinct(), "url", "left_semi")
-    rows = captures.join(winners.select("page_id"), "page_id", "left_semi")
-    return rows.dropDuplicates(["page_id"])
+    return captures.join(winners.select("page_id"), "page_id", "left_semi")
 
 
 # Quarantine reasons, in the order they are checked.

@@ -3,8 +3,9 @@
 Each job is one ``mapInArrow`` pass over a DataFrame of captured pages
 (``url, page_id, fetched_at, html``). Inside a task, every page is parsed once
 with the lenient tree builder of ``html_dom`` and the fields of its page kind
-are read with the selectors of a ``Layout``. Small columns pass through as
-Arrow arrays untouched; ``html`` never leaves the task. Everything after the
+are read with the selectors of a ``Layout``. Small columns, and
+``html_present`` (body not NULL), pass through as Arrow arrays untouched, so
+later steps never need the body again; ``html`` never leaves the task. Everything after the
 parse (exploding cards, cleaning text, completing links, dates, joins) runs as
 native Spark expressions on the output.
 
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..layout import DEFAULT_LAYOUT, Layout
@@ -33,6 +35,7 @@ PAGE_KEY_FIELDS = [
     T.StructField("url", S),
     T.StructField("page_id", T.LongType()),
     T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("html_present", B),
 ]
 
 LISTING_CARD = T.StructType(
@@ -267,7 +270,9 @@ def _arrow_schema(struct):
 
 def _pages(df: DataFrame) -> DataFrame:
     _ship_helpers()
-    return df.select("url", "page_id", "fetched_at", "html")
+    return df.select(
+        "url", "page_id", "fetched_at", F.col("html").isNotNull().alias("html_present"), "html"
+    )
 
 
 def parse_listings(pages: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
@@ -283,6 +288,7 @@ def parse_listings(pages: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFra
                     _keep(chunk, arrow, "url"),
                     _keep(chunk, arrow, "page_id"),
                     _keep(chunk, arrow, "fetched_at"),
+                    _keep(chunk, arrow, "html_present"),
                     pa.array([p[0] for p in parsed], pa.bool_()),
                     pa.array([p[1] for p in parsed], card_type),
                 ],
@@ -295,7 +301,7 @@ def parse_listings(pages: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFra
 def parse_profiles(pages: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """One row per profile page: header fields, ``error`` and ``cards``."""
     arrow = _arrow_schema(PROFILE_PARSED)
-    names = [f.name for f in PROFILE_PARSED.fields[3:]]
+    names = [f.name for f in PROFILE_PARSED.fields[len(PAGE_KEY_FIELDS):]]
 
     def run(batches):
         for chunk in _chunks(batches):
@@ -304,6 +310,7 @@ def parse_profiles(pages: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFra
                 _keep(chunk, arrow, "url"),
                 _keep(chunk, arrow, "page_id"),
                 _keep(chunk, arrow, "fetched_at"),
+                _keep(chunk, arrow, "html_present"),
             ]
             for name in names:
                 cols.append(pa.array([p[name] for p in parsed], arrow.field(name).type))
@@ -324,6 +331,7 @@ def parse_stories(pages: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFram
                     _keep(chunk, arrow, "url"),
                     _keep(chunk, arrow, "page_id"),
                     _keep(chunk, arrow, "fetched_at"),
+                    _keep(chunk, arrow, "html_present"),
                     pa.array([p[0] for p in parsed], pa.bool_()),
                     pa.array([p[1] for p in parsed], arrow.field("text").type),
                 ],

@@ -25,17 +25,17 @@ from ..sources.tables import load, read_start_list
 
 def link_edges(captures: DataFrame, layout: Layout = DEFAULT_LAYOUT, origin: str = SITE_ORIGIN) -> DataFrame:
     """Distinct ``(src, dst)`` links of the latest ready listing and profile pages."""
-    latest = cap.latest_capture_per_url(captures)
+    latest = cap.latest_capture_keys(captures)
     is_listing = F.col("url").contains("/leaders/")
     is_profile = ~F.col("url").contains("/leaders/") & F.col("url").contains("/author/")
-    listings = extract.parse_listings(cap.latest_pages(captures, latest, url_filter=is_listing), layout)
+    listings = extract.parse_listings(cap.latest_pages(captures, latest, url_filter=is_listing), layout).distinct()
     listing_edges = (
         listings.filter("ready")
         .select(F.col("url").alias("src"), F.explode("cards").alias("c"))
         .select("src", complete_link(origin, "c.href").alias("dst"))
         .filter(is_author_link("dst"))
     )
-    profiles = extract.parse_profiles(cap.latest_pages(captures, latest, url_filter=is_profile), layout)
+    profiles = extract.parse_profiles(cap.latest_pages(captures, latest, url_filter=is_profile), layout).distinct()
     profile_edges = (
         profiles.filter("ready")
         .select(F.col("url").alias("src"), F.explode("cards").alias("c"))

@@ -34,7 +34,7 @@ def listing_cards_from(captures: DataFrame, layout: Layout = DEFAULT_LAYOUT,
                        prefix: str = LISTING_PREFIX) -> DataFrame:
     """Author cards of the latest capture of every listing page, in order."""
     pages = latest_of_kind(captures, F.col("url").startswith(prefix))
-    parsed = extract.parse_listings(pages, layout).filter("ready")
+    parsed = extract.parse_listings(pages, layout).distinct().filter("ready")
     return parsed.select(F.col("url").alias("listing_url"), F.explode("cards").alias("c")).select(
         "listing_url", "c.pos", "c.name", "c.href"
     )
@@ -66,7 +66,7 @@ def profiles_from(captures: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataF
     pages = latest_of_kind(captures, F.col("url").contains("/author/")).filter(
         F.col("html").isNotNull()
     )
-    return extract.parse_profiles(pages, layout)
+    return extract.parse_profiles(pages, layout).distinct()
 
 
 PROFILE_COLUMNS = [
@@ -190,10 +190,8 @@ def profile_layout_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stories_from(captures: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Raw body text of the latest capture of every story page with a body."""
-    pages = latest_of_kind(
-        captures, F.col("url").contains("/article/") & F.col("html").contains(layout.story_body[1])
-    )
-    return extract.parse_stories(pages, layout).filter("ready").select(
+    pages = latest_of_kind(captures, F.col("url").contains("/article/"))
+    return extract.parse_stories(pages, layout).distinct().filter("ready").select(
         "url", "page_id", "text", F.length("text").alias("n_chars")
     )
 

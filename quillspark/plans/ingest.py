@@ -79,7 +79,11 @@ class IngestPlan:
 
     def __init__(self, start_pages: DataFrame, captures: DataFrame, authors: DataFrame | None = None,
                  articles: DataFrame | None = None, historic: DataFrame | None = None,
-                 layout: Layout = DEFAULT_LAYOUT, origin: str = SITE_ORIGIN):
+                 layout: Layout = DEFAULT_LAYOUT, origin: str = SITE_ORIGIN, materialize: bool = False):
+        """``materialize`` checkpoints each parse pass once (to the shared
+        checkpoint folder) so that plans deriving several outputs from it, such
+        as the run counts or the batch job, do not parse the pages again."""
+        self.materialize = materialize
         self.start_pages = start_pages
         self.captures = captures
         self.authors_store = authors
@@ -92,10 +96,14 @@ class IngestPlan:
 
     @cached_property
     def latest(self) -> DataFrame:
-        return cap.latest_capture_per_url(self.captures)
+        """(url, page_id, fetched_at) of each URL's latest capture; no body read."""
+        return cap.latest_capture_keys(self.captures)
 
-    def _latest_pages(self, urls: DataFrame) -> DataFrame:
-        return cap.latest_pages(self.captures, self.latest, urls)
+    def _parsed(self, parse, urls: DataFrame) -> DataFrame:
+        """Parse the latest pages of ``urls``, collapsing repeated deliveries."""
+        pages = cap.latest_pages(self.captures, self.latest, urls)
+        parsed = parse(pages, self.layout).distinct()
+        return parsed.checkpoint() if self.materialize else parsed
 
     # -- listings -----------------------------------------------------------
 
@@ -105,8 +113,7 @@ class IngestPlan:
 
     @cached_property
     def parsed_listings(self) -> DataFrame:
-        pages = self._latest_pages(self.start_urls.select("url"))
-        return extract.parse_listings(pages, self.layout)
+        return self._parsed(extract.parse_listings, self.start_urls.select("url"))
 
     @cached_property
     def listing_cards(self) -> DataFrame:
@@ -136,8 +143,7 @@ class IngestPlan:
 
     @cached_property
     def parsed_profiles(self) -> DataFrame:
-        pages = self._latest_pages(self.listed.select("url"))
-        return extract.parse_profiles(pages, self.layout)
+        return self._parsed(extract.parse_profiles, self.listed.select("url"))
 
     @cached_property
     def profile_cards(self) -> DataFrame:
@@ -196,8 +202,7 @@ class IngestPlan:
 
     @cached_property
     def parsed_stories(self) -> DataFrame:
-        pages = self._latest_pages(self.wanted.select("url"))
-        return extract.parse_stories(pages, self.layout)
+        return self._parsed(extract.parse_stories, self.wanted.select("url"))
 
     @cached_property
     def new_articles(self) -> DataFrame:
@@ -272,7 +277,7 @@ class IngestPlan:
         A profile that is not ready gives name and url only; a profile that
         fails part-way keeps the fields read before the failure.
         """
-        present = self.latest.filter("html_present").select("url")
+        present = self.parsed_profiles.filter("html_present").select("url")
         rows = self.unseen_listed.join(present, "url", "left_semi").join(
             self.profile_records, "url", "left"
         )
@@ -297,22 +302,23 @@ class IngestPlan:
         with no capture or a NULL-html latest capture; story: wanted article
         URLs likewise. Exact string comparison throughout.
         """
-        captured = self.latest.select("url", "html_present")
         listing = (
             self.start_urls.select("url").distinct()
-            .join(captured, "url", "left_anti")
+            .join(self.latest.select("url"), "url", "left_anti")
             .withColumn("kind", F.lit("listing"))
         )
 
-        def missing(urls: DataFrame, kind: str) -> DataFrame:
-            joined = urls.select("url").distinct().join(captured, "url", "left")
-            return joined.filter(~F.coalesce(F.col("html_present"), F.lit(False))).select(
+        def missing(urls: DataFrame, parsed: DataFrame, kind: str) -> DataFrame:
+            # A URL with no capture has no parsed row; one whose latest
+            # capture has a NULL body has html_present false.
+            present = parsed.filter("html_present").select("url")
+            return urls.select("url").distinct().join(present, "url", "left_anti").select(
                 "url", F.lit(kind).alias("kind")
             )
 
-        return listing.unionByName(missing(self.unseen_listed, "profile")).unionByName(
-            missing(self.wanted, "story")
-        )
+        return listing.unionByName(
+            missing(self.unseen_listed, self.parsed_profiles, "profile")
+        ).unionByName(missing(self.wanted, self.parsed_stories, "story"))
 
     @cached_property
     def rejects(self) -> DataFrame:
@@ -333,7 +339,7 @@ class IngestPlan:
             F.col("listing_url").alias("url"), F.lit("listing_card").alias("stage"),
             "pos", F.lit("missing link").alias("error"),
         )
-        present = self.latest.filter("html_present").select("url")
+        present = self.parsed_profiles.filter("html_present").select("url")
         partial = (
             self.unseen_listed.select("url").join(present, "url", "left_semi")
             .join(self.profile_records.filter(F.col("error").isNotNull()), "url")

@@ -18,17 +18,19 @@ from ..sources.tables import load, read_start_list, table_path
 from .ingest import IngestPlan
 
 
-def plan_for(spark: SparkSession, tables_dir: str, with_stores: bool = True) -> IngestPlan:
+def plan_for(spark: SparkSession, tables_dir: str, with_stores: bool = True,
+             materialize: bool = False) -> IngestPlan:
     start = load(spark, tables_dir, "start_pages")
     captures = load(spark, tables_dir, "captures")
     if not with_stores:
-        return IngestPlan(start, captures)
+        return IngestPlan(start, captures, materialize=materialize)
     return IngestPlan(
         start,
         captures,
         authors=load(spark, tables_dir, "authors"),
         articles=load(spark, tables_dir, "articles"),
         historic=load(spark, tables_dir, "historic_articles"),
+        materialize=materialize,
     )
 
 
@@ -121,7 +123,7 @@ def ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plan_for(spark, tables_dir).run_counts()
+    return plan_for(spark, tables_dir, materialize=True).run_counts()
 
 
 def merge_authors_store(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,6 +178,7 @@ def run_ingest(spark: SparkSession, start_pages: DataFrame, captures: DataFrame,
         authors=stores.authors.read(),
         articles=stores.articles.read(),
         historic=stores.historic.read(),
+        materialize=True,
         **plan_args,
     )
     new_authors = plan.new_authors.checkpoint()
