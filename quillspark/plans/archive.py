@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions.dates import month_day, published_on
 from ..operators.dedup import new_records, remove_by_key, union_history
-from ..session import work_dir
+from ..session import table_job, work_dir
 from ..sources.stores import AppendTable, VersionedTable
 from ..sources.tables import load, table_path
 
@@ -97,30 +97,35 @@ def _stores(spark, tables_dir):
     return load(spark, tables_dir, "articles"), load(spark, tables_dir, "historic_articles")
 
 
+@table_job
 def archive_moved_articles(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
                            n_days: int = DEFAULT_N_DAYS) -> DataFrame:
     live, _ = _stores(spark, tables_dir)
     return moved_articles(live, as_of, n_days, "calendar")
 
 
+@table_job
 def archive_moved_month_day(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
                             n_days: int = DEFAULT_N_DAYS) -> DataFrame:
     live, _ = _stores(spark, tables_dir)
     return moved_articles(live, as_of, n_days, "month_day")
 
 
+@table_job
 def archive_next_live(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
                       n_days: int = DEFAULT_N_DAYS) -> DataFrame:
     live, _ = _stores(spark, tables_dir)
     return next_live(live, moved_articles(live, as_of, n_days, "calendar"))
 
 
+@table_job
 def archive_next_historic(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
                           n_days: int = DEFAULT_N_DAYS) -> DataFrame:
     live, historic = _stores(spark, tables_dir)
     return next_historic(historic, moved_articles(live, as_of, n_days, "calendar"))
 
 
+@table_job
 def archive_transfer_count(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
                            n_days: int = DEFAULT_N_DAYS, modes=MODES) -> DataFrame:
     live, _ = _stores(spark, tables_dir)
@@ -131,6 +136,7 @@ def archive_transfer_count(spark: SparkSession, tables_dir: str, as_of: str = DE
     return out
 
 
+@table_job
 def flag_stale_articles(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
                         n_days: int = DEFAULT_N_DAYS) -> DataFrame:
     live, _ = _stores(spark, tables_dir)
@@ -187,6 +193,7 @@ def run_archive(spark: SparkSession, stores: ArchiveStores, as_of, n_days: int =
     )
 
 
+@table_job
 def batch_archive_job(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
                       n_days: int = DEFAULT_N_DAYS, mode: str = "calendar",
                       store_root: str | None = None) -> DataFrame:

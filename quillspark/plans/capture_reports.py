@@ -9,6 +9,7 @@ from ..functions.text import clean_text
 from ..layout import DEFAULT_LAYOUT, Layout
 from ..operators import captures as cap
 from ..operators import extract
+from ..session import table_job
 from ..sources.tables import load
 from .extraction import stories_from
 
@@ -24,31 +25,37 @@ def _captures(spark, tables_dir):
     return load(spark, tables_dir, "captures")
 
 
+@table_job
 def latest_capture_per_url(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cap.latest_capture_per_url(_captures(spark, tables_dir)).select(
         "url", "page_id", "fetched_at", "has_html", "captures"
     )
 
 
+@table_job
 def validate_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantine side of capture validation: failing page_ids and why."""
     _, quarantine = cap.validate_captures(_captures(spark, tables_dir))
     return quarantine
 
 
+@table_job
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cap.duplicate_deliveries(_captures(spark, tables_dir))
 
 
+@table_job
 def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cap.late_deliveries(_captures(spark, tables_dir))
 
 
+@table_job
 def recrawl_due_urls(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_RECRAWL_AS_OF,
                      max_age_days: dict | None = None) -> DataFrame:
     return cap.recrawl_due_urls(_captures(spark, tables_dir), as_of, max_age_days)
 
 
+@table_job
 def approx_distinct_urls_per_day(spark: SparkSession, tables_dir: str, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct URLs per UTC fetch day, from mergeable HLL sketches."""
     rows = _captures(spark, tables_dir).filter(F.col("fetched_at").isNotNull())
@@ -57,6 +64,7 @@ def approx_distinct_urls_per_day(spark: SparkSession, tables_dir: str, lg_k: int
     )
 
 
+@table_job
 def approx_story_length_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate 50th/90th/99th percentiles of raw story body length.
 
@@ -73,6 +81,7 @@ def approx_story_length_quantiles(spark: SparkSession, tables_dir: str, accuracy
     )
 
 
+@table_job
 def approx_top_recaptured_urls(spark: SparkSession, tables_dir: str, top: int = 20,
                                min_share: float = 0.001) -> DataFrame:
     """The most-captured URLs (distinct page_ids), at least ``min_share`` of all.
@@ -125,5 +134,6 @@ def story_text_changes_from(stories: DataFrame) -> DataFrame:
     )
 
 
+@table_job
 def story_text_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return story_text_changes_from(every_story_text(_captures(spark, tables_dir)))

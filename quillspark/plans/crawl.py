@@ -20,6 +20,7 @@ from ..functions.links import SITE_ORIGIN, complete_link, is_author_link
 from ..layout import DEFAULT_LAYOUT, Layout
 from ..operators import captures as cap
 from ..operators import extract
+from ..session import table_job
 from ..sources.tables import load, read_start_list
 
 
@@ -79,6 +80,7 @@ def crawl_depth_from(start_urls: DataFrame, edges: DataFrame, captures: DataFram
     )
 
 
+@table_job
 def crawl_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
     captures = load(spark, tables_dir, "captures")
     start = read_start_list(load(spark, tables_dir, "start_pages"))
@@ -93,6 +95,7 @@ def crawl_frontier_summary_from(depths: DataFrame) -> DataFrame:
     )
 
 
+@table_job
 def crawl_frontier_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crawl_frontier_summary_from(crawl_depth(spark, tables_dir))
 
@@ -105,6 +108,7 @@ def unreachable_captures_from(captures: DataFrame, depths: DataFrame) -> DataFra
     return per_url.join(depths.select("url"), "url", "left_anti")
 
 
+@table_job
 def unreachable_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     captures = load(spark, tables_dir, "captures")
     return unreachable_captures_from(captures, crawl_depth(spark, tables_dir))

@@ -17,6 +17,7 @@ from ..functions.text import clean_text
 from ..layout import DEFAULT_LAYOUT, Layout
 from ..operators import captures as cap
 from ..operators import extract
+from ..session import table_job
 from ..sources.tables import load
 from .ingest import split_profile_labels
 
@@ -40,6 +41,7 @@ def listing_cards_from(captures: DataFrame, layout: Layout = DEFAULT_LAYOUT,
     )
 
 
+@table_job
 def extract_listing_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listing_cards_from(load(spark, tables_dir, "captures"))
 
@@ -54,6 +56,7 @@ def resolve_listing_links_from(cards: DataFrame) -> DataFrame:
     )
 
 
+@table_job
 def resolve_listing_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resolve_listing_links_from(extract_listing_cards(spark, tables_dir))
 
@@ -75,6 +78,7 @@ PROFILE_COLUMNS = [
 ]
 
 
+@table_job
 def extract_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles_from(load(spark, tables_dir, "captures")).select(*PROFILE_COLUMNS)
 
@@ -89,6 +93,7 @@ def article_cards_from(captures: DataFrame, layout: Layout = DEFAULT_LAYOUT) ->
     )
 
 
+@table_job
 def extract_article_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return article_cards_from(load(spark, tables_dir, "captures"))
 
@@ -105,10 +110,12 @@ def titled_cards_from(cards: DataFrame, origin: str = SITE_ORIGIN) -> DataFrame:
     )
 
 
+@table_job
 def titled_article_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return titled_cards_from(extract_article_cards(spark, tables_dir))
 
 
+@table_job
 def split_profile_labels_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """since and firm_name of every latest profile, by its layout's rules."""
     return split_profile_labels(extract_profiles(spark, tables_dir)).select(
@@ -129,6 +136,7 @@ def date_label_forms_from(cards: DataFrame) -> DataFrame:
     return cards.filter("has_title").groupBy(form.alias("form")).agg(F.count(F.lit(1)).alias("cards"))
 
 
+@table_job
 def date_label_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return date_label_forms_from(extract_article_cards(spark, tables_dir))
 
@@ -159,6 +167,7 @@ def follower_counts_from(profiles: DataFrame) -> DataFrame:
     )
 
 
+@table_job
 def follower_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return follower_counts_from(extract_profiles(spark, tables_dir))
 
@@ -181,6 +190,7 @@ def profile_layout_mix_from(profiles: DataFrame) -> DataFrame:
     )
 
 
+@table_job
 def profile_layout_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile_layout_mix_from(extract_profiles(spark, tables_dir))
 
@@ -196,6 +206,7 @@ def stories_from(captures: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFr
     )
 
 
+@table_job
 def extract_story_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stories_from(load(spark, tables_dir, "captures"))
 
@@ -216,5 +227,6 @@ def ready_captures_from(captures: DataFrame, layout: Layout = DEFAULT_LAYOUT) ->
     return marked.select("page_id", "url", page_kind("url").alias("kind"), "ready").distinct()
 
 
+@table_job
 def ready_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ready_captures_from(load(spark, tables_dir, "captures"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..session import work_dir
+from ..session import table_job, work_dir
 from ..sources.stores import AppendTable, VersionedTable
 from ..sources.tables import load, read_start_list, table_path
 from .ingest import IngestPlan
@@ -34,16 +34,19 @@ def plan_for(spark: SparkSession, tables_dir: str, with_stores: bool = True,
     )
 
 
+@table_job
 def read_start_list_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First CSV field of every non-empty start-list line, as written."""
     return read_start_list(load(spark, tables_dir, "start_pages"))
 
 
+@table_job
 def unseen_listed_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Authors on the start-list listing pages that the author store lacks."""
     return plan_for(spark, tables_dir).unseen_listed.select("url", "name", "listing_url", "pos")
 
 
+@table_job
 def listed_authors_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every listed author with the fields of its latest profile (or NULLs)."""
     return plan_for(spark, tables_dir, with_stores=False).listed_enriched
@@ -65,10 +68,12 @@ def author_article_pairs_from(plan: IngestPlan) -> DataFrame:
     )
 
 
+@table_job
 def author_article_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return author_article_pairs_from(plan_for(spark, tables_dir, with_stores=False))
 
 
+@table_job
 def first_listing_per_article(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The winning (first) listed author of every article URL, and its card count."""
     return plan_for(spark, tables_dir, with_stores=False).first_cards.select(
@@ -76,6 +81,7 @@ def first_listing_per_article(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+@table_job
 def co_listed_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Articles shown by two or more listed authors, with the author that wins."""
     pairs = author_article_pairs_from(plan_for(spark, tables_dir, with_stores=False))
@@ -88,6 +94,7 @@ def co_listed_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@table_job
 def author_listing_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each listed author, the start-list listing pages that show it."""
     cards = plan_for(spark, tables_dir, with_stores=False).author_cards
@@ -97,6 +104,7 @@ def author_listing_membership(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+@table_job
 def unseen_article_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Article URLs on listed profiles that neither store holds, and whether a story exists."""
     plan = plan_for(spark, tables_dir)
@@ -106,32 +114,39 @@ def unseen_article_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@table_job
 def ingest_new_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan_for(spark, tables_dir).new_authors
 
 
+@table_job
 def ingest_new_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan_for(spark, tables_dir).new_articles
 
 
+@table_job
 def ingest_pending_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan_for(spark, tables_dir).pending
 
 
+@table_job
 def ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan_for(spark, tables_dir).rejects
 
 
+@table_job
 def ingest_run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan_for(spark, tables_dir, materialize=True).run_counts()
 
 
+@table_job
 def merge_authors_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored authors unchanged plus this run's new authors."""
     plan = plan_for(spark, tables_dir)
     return plan.authors_store.unionByName(plan.new_authors)
 
 
+@table_job
 def merge_articles_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored live articles unchanged plus this run's new articles."""
     plan = plan_for(spark, tables_dir)
@@ -205,6 +220,7 @@ def run_ingest(spark: SparkSession, start_pages: DataFrame, captures: DataFrame,
     )
 
 
+@table_job
 def batch_ingest_job(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Run the whole ingest once over the tables of ``tables_dir``.
 

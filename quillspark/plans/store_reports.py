@@ -9,6 +9,7 @@ from ..functions.dates import month_day, published_on
 from ..functions.ids import url_id
 from ..functions.text import clean_text
 from ..schemas import ARTICLE_COLUMNS, AUTHOR_COLUMNS
+from ..session import table_job
 from ..sources.tables import load
 from .archive import DEFAULT_AS_OF
 
@@ -24,6 +25,7 @@ def _both(spark, tables_dir):
     return both_article_stores(load(spark, tables_dir, "articles"), load(spark, tables_dir, "historic_articles"))
 
 
+@table_job
 def derive_article_dates_query(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """month_day and inferred published_on of every stored article."""
     return _both(spark, tables_dir).select(
@@ -35,6 +37,7 @@ def derive_article_dates_query(spark: SparkSession, tables_dir: str, as_of: str
     )
 
 
+@table_job
 def articles_by_publication_month(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Articles and distinct URLs per inferred publication month and store."""
     rows = _both(spark, tables_dir).select(
@@ -45,6 +48,7 @@ def articles_by_publication_month(spark: SparkSession, tables_dir: str, as_of: s
     )
 
 
+@table_job
 def articles_per_author(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live and historic row counts and distinct URLs per author_url."""
     rows = _both(spark, tables_dir)
@@ -55,6 +59,7 @@ def articles_per_author(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@table_job
 def assign_article_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored article with its stored id and the replayable id of its URL."""
     return _both(spark, tables_dir).select(
@@ -71,6 +76,7 @@ def known_article_urls_from(articles: DataFrame, historic: DataFrame) -> DataFra
     )
 
 
+@table_job
 def known_article_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The URLs of both article stores, the set an ingest must never add again."""
     return known_article_urls_from(load(spark, tables_dir, "articles"), load(spark, tables_dir, "historic_articles"))
@@ -84,6 +90,7 @@ def _same(cols, left: str, right: str):
     return cond
 
 
+@table_job
 def live_historic_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids present in both stores, left behind by an interrupted move."""
     live = load(spark, tables_dir, "articles").alias("l")
@@ -110,6 +117,7 @@ def _duplicates(df: DataFrame, table: str, ignore: str) -> DataFrame:
     )
 
 
+@table_job
 def store_duplicate_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logical keys stored more than once in the author and live article stores."""
     authors = _duplicates(load(spark, tables_dir, "authors").select(*AUTHOR_COLUMNS), "authors", "user_id")
@@ -117,6 +125,7 @@ def store_duplicate_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return authors.unionByName(articles)
 
 
+@table_job
 def orphan_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored articles whose author_url is not in the author store."""
     authors = load(spark, tables_dir, "authors").select(F.col("url").alias("author_url")).distinct()
@@ -127,6 +136,7 @@ def orphan_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@table_job
 def clean_author_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Author names, biographies and firms in the stores' cleaned form."""
     return load(spark, tables_dir, "authors").select(

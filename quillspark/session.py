@@ -8,6 +8,8 @@ only when the caller passes it, as tests do.
 
 from __future__ import annotations
 
+import functools
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,6 +52,49 @@ def apply_job_conf(spark: SparkSession) -> None:
             pass
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, set from ``spark.checkpoint.dir``.
+
+    When neither is set and the session runs in local mode (one machine, as
+    in tests), a fresh folder of this run is used. On a cluster the setting
+    must name a shared file system, so a missing one is an error.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
+    if root:
+        return root
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="quillspark-ckpt-")
+    if not root:
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; jobs that write state need a shared folder"
+        )
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Settings a job relies on: UTC, adaptive execution, a checkpoint folder."""
+    apply_job_conf(spark)
+    ensure_checkpoint_dir(spark)
+
+
+def table_job(fn):
+    """Marks a job over a table folder, called as ``fn(spark, tables_dir, ...)``.
+
+    The session is prepared before the plan is built, so every job sees UTC
+    dates and has a checkpoint folder to cut lineage or keep stream state.
+    """
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, tables_dir: str, *args, **kwargs):
+        prepare_session(spark)
+        return fn(spark, tables_dir, *args, **kwargs)
+
+    return run
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; raises when unset."""
     root = spark.sparkContext.getCheckpointDir()

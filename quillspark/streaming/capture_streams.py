@@ -31,7 +31,7 @@ from ..functions.text import clean_text
 from ..layout import DEFAULT_LAYOUT, Layout
 from ..operators import captures as cap
 from ..operators import extract
-from ..session import work_dir
+from ..session import table_job, work_dir
 from ..sources.stores import VersionedTable
 
 LISTING_PREFIX = SITE_ORIGIN + "/leaders/"
@@ -321,30 +321,37 @@ def _jobs(spark: SparkSession, tables_dir: str, name: str) -> CaptureStreamJobs:
     return CaptureStreamJobs(spark, captures_glob(tables_dir), work_dir(spark, name))
 
 
+@table_job
 def stream_dedup_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _jobs(spark, tables_dir, "stream-dedup").dedup_deliveries()
 
 
+@table_job
 def stream_story_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _jobs(spark, tables_dir, "stream-story").story_text()
 
 
+@table_job
 def stream_listing_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _jobs(spark, tables_dir, "stream-listing").listing_cards()
 
 
+@table_job
 def stream_follower_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _jobs(spark, tables_dir, "stream-followers").follower_changes()
 
 
+@table_job
 def stream_validate_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, quarantine = _jobs(spark, tables_dir, "stream-validate").validate()
     return quarantine
 
 
+@table_job
 def stream_latest_capture_per_url(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _jobs(spark, tables_dir, "stream-latest").latest_per_url()
 
 
+@table_job
 def stream_daily_capture_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _jobs(spark, tables_dir, "stream-daily").daily_counts()

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..plans.ingest import IngestPlan
 from ..plans.ingest_queries import IngestStores, run_ingest
-from ..session import work_dir
+from ..session import table_job, work_dir
 from ..sources.stores import VersionedTable
 from ..sources.tables import load, table_path
 from .capture_streams import capture_stream, captures_glob
@@ -135,6 +135,7 @@ class StreamingIngest:
         )
 
 
+@table_job
 def stream_ingest_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the capture table through the ingest; rows added per store."""
     job = StreamingIngest(
@@ -145,6 +146,7 @@ def stream_ingest_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.added()
 
 
+@table_job
 def stream_pending_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pending URLs after the whole capture stream, with the stores held fixed."""
     job = StreamingIngest(
@@ -155,6 +157,7 @@ def stream_pending_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.pending.read()
 
 
+@table_job
 def stream_restart_equivalence(spark: SparkSession, tables_dir: str, files: int = 4,
                                stop_after: int = 2) -> DataFrame:
     """Compare an uninterrupted streaming ingest with one stopped and resumed.
