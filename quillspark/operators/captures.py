@@ -136,19 +136,25 @@ def validate_captures(captures: DataFrame, origin: str = SITE_ORIGIN):
 
     ``clean`` holds one row per usable page_id with the capture columns;
     ``quarantine`` one row per failing page_id with ``url, reason,
-    deliveries``. The reason is evaluated on narrow columns (the emptiness
-    test reads ``html`` but does not carry it), and the clean side keeps one
-    copy per page_id.
+    deliveries``. Repeated deliveries of a page_id are identical rows, so
+    only the page_ids delivered more than once, found from the narrow
+    ``page_id`` column alone, are de-duplicated; every other usable row goes
+    to ``clean`` as it was read. When the repeated ids are few, adaptive
+    execution broadcasts them and the page bodies are never shuffled.
     """
     flagged = classify_captures(captures, origin)
-    narrow = flagged.select("page_id", "url", "reason")
     quarantine = (
-        narrow.filter(F.col("reason").isNotNull())
+        flagged.filter(F.col("reason").isNotNull())
         .groupBy("page_id", "url", "reason")
         .agg(F.count(F.lit(1)).alias("deliveries"))
     )
-    clean = flagged.filter(F.col("reason").isNull()).drop("reason").dropDuplicates(["page_id"])
-    return clean, quarantine
+    repeated = (
+        captures.groupBy("page_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select("page_id")
+    )
+    good = flagged.filter(F.col("reason").isNull()).drop("reason")
+    single = good.join(repeated, "page_id", "left_anti")
+    copies = good.join(repeated, "page_id", "left_semi").dropDuplicates(["page_id"])
+    return single.unionByName(copies), quarantine
 
 
 def duplicate_deliveries(captures: DataFrame) -> DataFrame:

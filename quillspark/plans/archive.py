@@ -17,6 +17,8 @@ the moved ids as a new version. A crash in between leaves a row in both tables
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from .. import schemas
 from ..functions.dates import month_day, published_on
 from ..operators.dedup import new_records, remove_by_key, union_history
 from ..session import table_job, work_dir
-from ..sources.stores import AppendTable, VersionedTable
+from ..sources.stores import VersionedTable
 from ..sources.tables import load, table_path
 
 MODES = ("calendar", "month_day")
@@ -97,34 +99,6 @@ def _stores(spark, tables_dir):
     return load(spark, tables_dir, "articles"), load(spark, tables_dir, "historic_articles")
 
 
-@table_job
-def archive_moved_articles(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
-                           n_days: int = DEFAULT_N_DAYS) -> DataFrame:
-    live, _ = _stores(spark, tables_dir)
-    return moved_articles(live, as_of, n_days, "calendar")
-
-
-@table_job
-def archive_moved_month_day(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
-                            n_days: int = DEFAULT_N_DAYS) -> DataFrame:
-    live, _ = _stores(spark, tables_dir)
-    return moved_articles(live, as_of, n_days, "month_day")
-
-
-@table_job
-def archive_next_live(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
-                      n_days: int = DEFAULT_N_DAYS) -> DataFrame:
-    live, _ = _stores(spark, tables_dir)
-    return next_live(live, moved_articles(live, as_of, n_days, "calendar"))
-
-
-@table_job
-def archive_next_historic(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
-                          n_days: int = DEFAULT_N_DAYS) -> DataFrame:
-    live, historic = _stores(spark, tables_dir)
-    return next_historic(historic, moved_articles(live, as_of, n_days, "calendar"))
-
-
 @table_job
 def archive_transfer_count(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
                            n_days: int = DEFAULT_N_DAYS, modes=MODES) -> DataFrame:
@@ -147,7 +121,7 @@ def flag_stale_articles(spark: SparkSession, tables_dir: str, as_of: str = DEFAU
 
 
 class ArchiveStores:
-    """Live articles (replaced by versions) and history (append-only)."""
+    """Live articles (replaced by whole versions) and history (append-only)."""
 
     def __init__(self, spark: SparkSession, root: str, seeds: str | None = None):
         def seed(name):
@@ -155,48 +129,98 @@ class ArchiveStores:
 
         self.root = root.rstrip("/")
         self.live = VersionedTable(spark, f"{self.root}/articles", schemas.ARTICLES, seed("articles"))
-        self.historic = AppendTable(
+        self.historic = VersionedTable(
             spark, f"{self.root}/historic_articles", schemas.ARTICLES, seed("historic_articles")
         )
 
 
-def run_archive(spark: SparkSession, stores: ArchiveStores, as_of, n_days: int = DEFAULT_N_DAYS,
-                mode: str = "calendar") -> DataFrame:
-    """One archive run; returns (moved, inserted, live_after, historic_after).
+@dataclass
+class ArchiveRun:
+    """What one archive run moved and wrote."""
+
+    stores: ArchiveStores
+    moved: DataFrame
+    inserted: DataFrame
+
+    def counts(self) -> DataFrame:
+        """One row: moved, inserted, and the row counts of both tables after."""
+        metrics = [
+            ("moved", self.moved),
+            ("inserted", self.inserted),
+            ("live_after", self.stores.live.read()),
+            ("historic_after", self.stores.historic.read()),
+        ]
+        stacked = None
+        for name, df in metrics:
+            one = df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("metric"), "n")
+            stacked = one if stacked is None else stacked.unionByName(one)
+        names = [n for n, _ in metrics]
+        return stacked.groupBy().pivot("metric", names).agg(F.first("n")).select(
+            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in names]
+        )
 
-    The moved rows are checkpointed before any write, since both writes
-    change tables the plan reads. History is appended first, then the live
-    table is written as a new version.
+
+def run_archive(spark: SparkSession, stores: ArchiveStores, as_of, n_days: int = DEFAULT_N_DAYS,
+                mode: str = "calendar") -> ArchiveRun:
+    """One archive run: history first, then the next version of the live table.
+
+    The run reads the current versions of both stores, whose files never
+    change, so the writes cannot alter what it computes. The moved rows (with
+    their compared key) are checkpointed once, since history, the live table
+    and the counts all use them; the live table is not copied, its next
+    version is the old files minus the moved ids.
     """
     live = stores.live.read()
     historic = stores.historic.read()
-    moved = moved_articles(live, as_of, n_days, mode).select(*schemas.ARTICLE_COLUMNS).checkpoint()
-    inserted = new_records(moved, historic, "id").checkpoint()
-    remaining = next_live(live, moved).checkpoint()
-    stores.historic.append(inserted, cluster_by=("id",))
-    stores.live.write(remaining, cluster_by=("id",))
-    after_live = stores.live.read()
-    after_hist = stores.historic.read()
-    metrics = [
-        ("moved", moved),
-        ("inserted", inserted),
-        ("live_after", after_live),
-        ("historic_after", after_hist),
-    ]
-    stacked = None
-    for name, df in metrics:
-        one = df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("metric"), "n")
-        stacked = one if stacked is None else stacked.unionByName(one)
-    names = [n for n, _ in metrics]
-    return stacked.groupBy().pivot("metric", names).agg(F.first("n")).select(
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in names]
-    )
+    moved = moved_articles(live, as_of, n_days, mode).checkpoint()
+    inserted = new_records(moved.select(*schemas.ARTICLE_COLUMNS), historic, "id")
+    history_part = stores.historic.append(inserted, cluster_by=("id",))
+    stores.live.write(next_live(live, moved), cluster_by=("id",))
+    return ArchiveRun(stores, moved, stores.historic.read_part(history_part))
+
+
+def archive_tables(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, n_days: int = DEFAULT_N_DAYS,
+                   mode: str = "calendar", store_root: str | None = None) -> ArchiveRun:
+    """Run one archive over stores seeded from ``tables_dir``.
+
+    The stores live in ``store_root``, or a new folder under the shared
+    checkpoint folder; the tables in ``tables_dir`` are read, never written.
+    """
+    root = store_root or work_dir(spark, "archive")
+    return run_archive(spark, ArchiveStores(spark, root, seeds=tables_dir), as_of, n_days, mode)
 
 
 @table_job
 def batch_archive_job(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
                       n_days: int = DEFAULT_N_DAYS, mode: str = "calendar",
                       store_root: str | None = None) -> DataFrame:
-    """Run one archive over stores seeded from ``tables_dir``; return the counts."""
-    root = store_root or work_dir(spark, "archive")
-    return run_archive(spark, ArchiveStores(spark, root, seeds=tables_dir), as_of, n_days, mode)
+    """Run one archive; one row of counts (moved, inserted, tables after)."""
+    return archive_tables(spark, tables_dir, as_of, n_days, mode, store_root).counts()
+
+
+@table_job
+def archive_moved_articles(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
+                           n_days: int = DEFAULT_N_DAYS) -> DataFrame:
+    """Run a calendar-mode archive; the rows it moved, with ``published_on``."""
+    return archive_tables(spark, tables_dir, as_of, n_days, "calendar").moved
+
+
+@table_job
+def archive_moved_month_day(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
+                            n_days: int = DEFAULT_N_DAYS) -> DataFrame:
+    """Run a month-and-day archive; the rows it moved, with ``month_day``."""
+    return archive_tables(spark, tables_dir, as_of, n_days, "month_day").moved
+
+
+@table_job
+def archive_next_live(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
+                      n_days: int = DEFAULT_N_DAYS) -> DataFrame:
+    """Run a calendar-mode archive; the live table version it published."""
+    return archive_tables(spark, tables_dir, as_of, n_days, "calendar").stores.live.read()
+
+
+@table_job
+def archive_next_historic(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
+                          n_days: int = DEFAULT_N_DAYS) -> DataFrame:
+    """Run a calendar-mode archive; the history it left (old rows plus new ones)."""
+    return archive_tables(spark, tables_dir, as_of, n_days, "calendar").stores.historic.read()

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .. import schemas
 from ..functions.text import clean_text
 from ..layout import DEFAULT_LAYOUT, Layout
 from ..operators import captures as cap
 from ..operators import extract
-from ..session import table_job
+from ..session import table_job, work_dir
+from ..sources.stores import VersionedTable
 from ..sources.tables import load
 from .extraction import stories_from
 
@@ -32,11 +34,25 @@ def latest_capture_per_url(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def write_validated(spark: SparkSession, captures: DataFrame, root: str) -> tuple[VersionedTable, VersionedTable]:
+    """Validate ``captures`` and publish the clean and quarantine tables under ``root``.
+
+    Returns ``(clean, quarantine)`` as versioned tables; the clean table holds
+    one row per usable page_id and is what later jobs should read.
+    """
+    clean, quarantine = cap.validate_captures(captures)
+    clean_table = VersionedTable(spark, f"{root}/clean_captures", schemas.CAPTURES)
+    quarantine_table = VersionedTable(spark, f"{root}/quarantine", schemas.QUARANTINE)
+    quarantine_table.write(quarantine, cluster_by=("reason", "page_id"))
+    clean_table.write(clean, cluster_by=("page_id",))
+    return clean_table, quarantine_table
+
+
 @table_job
 def validate_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quarantine side of capture validation: failing page_ids and why."""
-    _, quarantine = cap.validate_captures(_captures(spark, tables_dir))
-    return quarantine
+    """Validate the capture table; the quarantine it wrote: failing page_ids and why."""
+    _, quarantine = write_validated(spark, _captures(spark, tables_dir), work_dir(spark, "validate"))
+    return quarantine.read()
 
 
 @table_job

@@ -1,19 +1,22 @@
-"""Ingest reports and the batch ingest job, each as ``(spark, tables_dir)``.
+"""Ingest reports and the ingest job, each as ``(spark, tables_dir)``.
 
-Every report builds an ``IngestPlan`` over the tables in ``tables_dir``
+Read-only reports build an ``IngestPlan`` over the tables in ``tables_dir``
 (``start_pages``, ``captures`` and the stores an earlier crawl left) and
-returns one of its pieces. ``batch_ingest_job`` runs the whole ingest once and
-writes its outputs.
+return one of its pieces. The job queries (new authors, new articles,
+pending URLs, merged stores, ``batch_ingest_job``) run the whole ingest once
+into a store folder seeded from those tables and return what it wrote.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
 from ..session import table_job, work_dir
-from ..sources.stores import AppendTable, VersionedTable
+from ..sources.stores import VersionedTable
 from ..sources.tables import load, read_start_list, table_path
 from .ingest import IngestPlan
 
@@ -114,21 +117,6 @@ def unseen_article_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-@table_job
-def ingest_new_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plan_for(spark, tables_dir).new_authors
-
-
-@table_job
-def ingest_new_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plan_for(spark, tables_dir).new_articles
-
-
-@table_job
-def ingest_pending_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plan_for(spark, tables_dir).pending
-
-
 @table_job
 def ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan_for(spark, tables_dir).rejects
@@ -139,29 +127,16 @@ def ingest_run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan_for(spark, tables_dir, materialize=True).run_counts()
 
 
-@table_job
-def merge_authors_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored authors unchanged plus this run's new authors."""
-    plan = plan_for(spark, tables_dir)
-    return plan.authors_store.unionByName(plan.new_authors)
-
-
-@table_job
-def merge_articles_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored live articles unchanged plus this run's new articles."""
-    plan = plan_for(spark, tables_dir)
-    return plan.articles_store.unionByName(plan.new_articles)
-
-
 # -- the job ------------------------------------------------------------------------
 
 
 class IngestStores:
     """The stores one ingest writes, under a root folder.
 
-    ``authors`` and ``articles`` are append-only tables seeded from existing
-    stores; ``historic`` is read only; ``pending`` and ``rejects`` are
-    replaced as a whole by each run.
+    ``authors`` and ``articles`` are insert-only: each run appends one part
+    (published atomically, old rows never rewritten). ``historic`` is only
+    read; ``pending`` and ``rejects`` are replaced as a whole by each run.
+    With ``seeds``, the stores start from the tables in that folder.
     """
 
     def __init__(self, spark: SparkSession, root: str, seeds: str | None = None):
@@ -169,23 +144,60 @@ class IngestStores:
             return table_path(seeds, name) if seeds else None
 
         self.root = root.rstrip("/")
-        self.authors = AppendTable(spark, f"{self.root}/authors", schemas.AUTHORS, seed("authors"))
-        self.articles = AppendTable(spark, f"{self.root}/articles", schemas.ARTICLES, seed("articles"))
-        self.historic = AppendTable(
+        self.authors = VersionedTable(spark, f"{self.root}/authors", schemas.AUTHORS, seed("authors"))
+        self.articles = VersionedTable(spark, f"{self.root}/articles", schemas.ARTICLES, seed("articles"))
+        self.historic = VersionedTable(
             spark, f"{self.root}/historic_articles", schemas.ARTICLES, seed("historic_articles")
         )
         self.pending = VersionedTable(spark, f"{self.root}/pending", schemas.PENDING)
         self.rejects = VersionedTable(spark, f"{self.root}/rejects", schemas.REJECTS)
 
 
+@dataclass
+class IngestRun:
+    """What one ingest run wrote: the stores and the parts it appended."""
+
+    stores: IngestStores
+    new_authors_part: str
+    new_articles_part: str
+
+    def new_authors(self) -> DataFrame:
+        return self.stores.authors.read_part(self.new_authors_part)
+
+    def new_articles(self) -> DataFrame:
+        return self.stores.articles.read_part(self.new_articles_part)
+
+    def counts(self) -> DataFrame:
+        """One row: new authors, new articles, pending URLs and rejects."""
+        counted = [
+            ("new_authors", self.new_authors()),
+            ("new_articles", self.new_articles()),
+            ("pending", self.stores.pending.read()),
+            ("rejects", self.stores.rejects.read()),
+        ]
+        return stacked_counts(counted)
+
+
+def stacked_counts(counted) -> DataFrame:
+    """One row with one bigint column per ``(name, DataFrame)``: its row count."""
+    stacked = None
+    for name, df in counted:
+        one = df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("metric"), "n")
+        stacked = one if stacked is None else stacked.unionByName(one)
+    names = [n for n, _ in counted]
+    return stacked.groupBy().pivot("metric", names).agg(F.first("n")).select(
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in names]
+    )
+
+
 def run_ingest(spark: SparkSession, start_pages: DataFrame, captures: DataFrame, stores: IngestStores,
-               **plan_args) -> DataFrame:
-    """Run one ingest against ``stores`` and return its one-row counts.
+               **plan_args) -> IngestRun:
+    """Run one ingest against ``stores``.
 
-    The new rows are checkpointed to the shared checkpoint folder before the
-    first write: the plan reads the very stores it appends to, so recomputing
-    it afterwards would find nothing new. Authors and articles are appended
-    (insert-only); pending and rejects are replaced.
+    The plan reads the stores' current versions, whose part folders never
+    change, so the writes below cannot alter what it computes. Each parse
+    pass is checkpointed once, since the four outputs share them. Authors and
+    articles are appended (insert-only); pending and rejects are replaced.
     """
     plan = IngestPlan(
         start_pages,
@@ -196,40 +208,58 @@ def run_ingest(spark: SparkSession, start_pages: DataFrame, captures: DataFrame,
         materialize=True,
         **plan_args,
     )
-    new_authors = plan.new_authors.checkpoint()
-    new_articles = plan.new_articles.checkpoint()
-    pending = plan.pending.checkpoint()
-    rejects = plan.rejects.checkpoint()
-    stores.authors.append(new_authors)
-    stores.articles.append(new_articles)
-    stores.pending.write(pending, cluster_by=("kind", "url"))
-    stores.rejects.write(rejects, cluster_by=("stage", "url"))
-    counts = [
-        ("new_authors", new_authors),
-        ("new_articles", new_articles),
-        ("pending", pending),
-        ("rejects", rejects),
-    ]
-    stacked = None
-    for name, df in counts:
-        one = df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("metric"), "n")
-        stacked = one if stacked is None else stacked.unionByName(one)
-    names = [n for n, _ in counts]
-    return stacked.groupBy().pivot("metric", names).agg(F.first("n")).select(
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in names]
-    )
+    authors_part = stores.authors.append(plan.new_authors)
+    articles_part = stores.articles.append(plan.new_articles)
+    stores.pending.write(plan.pending, cluster_by=("kind", "url"))
+    stores.rejects.write(plan.rejects, cluster_by=("stage", "url"))
+    return IngestRun(stores, authors_part, articles_part)
 
 
-@table_job
-def batch_ingest_job(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+def ingest_tables(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> IngestRun:
     """Run the whole ingest once over the tables of ``tables_dir``.
 
-    The stores in ``tables_dir`` seed a fresh store folder (under the shared
-    checkpoint folder unless ``store_root`` is given), which receives the new
-    authors, new articles, pending URLs and rejects. Returns the counts.
+    The stores in ``tables_dir`` seed a store folder (a new one under the
+    shared checkpoint folder unless ``store_root`` is given), which receives
+    the new authors, new articles, pending URLs and rejects.
     """
     root = store_root or work_dir(spark, "ingest")
     stores = IngestStores(spark, root, seeds=tables_dir)
     start = load(spark, tables_dir, "start_pages")
     captures = load(spark, tables_dir, "captures")
     return run_ingest(spark, start, captures, stores)
+
+
+@table_job
+def batch_ingest_job(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Run the whole ingest once; one row of counts of what it wrote."""
+    return ingest_tables(spark, tables_dir, store_root).counts()
+
+
+@table_job
+def ingest_new_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the ingest; the author rows it appended to the author store."""
+    return ingest_tables(spark, tables_dir).new_authors()
+
+
+@table_job
+def ingest_new_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the ingest; the article rows it appended to the live store."""
+    return ingest_tables(spark, tables_dir).new_articles()
+
+
+@table_job
+def ingest_pending_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the ingest; the pending table it wrote (URLs to fetch next)."""
+    return ingest_tables(spark, tables_dir).stores.pending.read()
+
+
+@table_job
+def merge_authors_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the ingest; the author store's new version: stored rows plus new authors."""
+    return ingest_tables(spark, tables_dir).stores.authors.read()
+
+
+@table_job
+def merge_articles_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the ingest; the live store's new version: stored rows plus new articles."""
+    return ingest_tables(spark, tables_dir).stores.articles.read()

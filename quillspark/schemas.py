@@ -35,3 +35,12 @@ REJECTS = T.StructType(
         T.StructField("error", S),
     ]
 )
+
+QUARANTINE = T.StructType(
+    [
+        T.StructField("page_id", T.LongType()),
+        T.StructField("url", S),
+        T.StructField("reason", S),
+        T.StructField("deliveries", T.LongType()),
+    ]
+)

@@ -1,18 +1,23 @@
-"""Writable stores: append-only tables and atomically replaced tables.
-
-Parquet folders cannot delete or merge rows, so the jobs use two write forms:
-
-* **append** (``append_records``): Spark's file commit protocol publishes the
-  new files of a job together; a failed job leaves nothing behind. Used for
-  insert-only stores such as new authors, new articles and history.
-* **replace** (``VersionedTable``): each write goes to a fresh version folder,
-  and only after that folder is complete is one row appended to the table's
-  ``_versions`` log. Readers follow the newest logged version, so they see the
-  old table or the new one, never a mix, and a crash mid-write leaves the old
-  version current.
+"""Writable stores whose every change is published atomically.
+
+Parquet folders cannot delete or merge rows in place, and a job that dies
+while writing into a table folder can leave part of its files behind. The
+stores here therefore never write into a folder a reader is reading:
+
+* Every write goes to a fresh *part* folder that nobody reads yet.
+* A *version* is the list of part folders that make up the table. Only after
+  the part is complete is one row, naming the new version's parts, appended
+  to the table's ``_versions`` log. Readers follow the newest logged version,
+  so they see the old table or the new one, never a mix, and a crash before
+  the log row leaves the old version current.
+* An **append** publishes the previous parts plus the new one, so insert-only
+  stores (authors, articles, history) grow without rewriting old rows; a
+  **replace** publishes just the new part (the next live table of an archive
+  run, pending URLs, rejects).
 
 A store may start from a seed table (for instance the tables an earlier
-crawler left behind): until the first write, readers get the seed.
+crawler left behind): until the first write, its only part is the seed, which
+is read but never written.
 """
 
 from __future__ import annotations
@@ -27,14 +32,13 @@ from pyspark.sql import types as T
 VERSION_LOG = T.StructType(
     [
         T.StructField("version", T.StringType()),
-        T.StructField("path", T.StringType()),
-        T.StructField("rows", T.LongType()),
+        T.StructField("parts", T.ArrayType(T.StringType())),
     ]
 )
 
 
 def append_records(df: DataFrame, path: str, cluster_by=("url",)) -> None:
-    """Append ``df`` to the Parquet table at ``path`` without a uniqueness check.
+    """Append ``df`` to the Parquet folder at ``path`` without a uniqueness check.
 
     Rows are sorted within each file by ``cluster_by`` so Parquet min/max
     statistics let key lookups skip row groups.
@@ -44,7 +48,7 @@ def append_records(df: DataFrame, path: str, cluster_by=("url",)) -> None:
 
 
 class VersionedTable:
-    """A table replaced atomically by writing whole new versions."""
+    """A table made of immutable part folders, changed by publishing versions."""
 
     def __init__(self, spark: SparkSession, root: str, schema, seed: str | None = None):
         self.spark = spark
@@ -56,72 +60,64 @@ class VersionedTable:
     def log_path(self) -> str:
         return f"{self.root}/_versions"
 
-    def _log(self):
+    def _newest(self):
         try:
-            return self.spark.read.schema(VERSION_LOG).parquet(self.log_path)
+            log = self.spark.read.schema(VERSION_LOG).parquet(self.log_path)
         except Exception:
             return None
+        return log.orderBy(F.col("version").desc()).select("parts").first()
 
-    def current_path(self) -> str | None:
-        log = self._log()
-        if log is None:
-            return self.seed
-        row = log.orderBy(F.col("version").desc()).select("path").first()
-        return row.path if row else self.seed
+    def current_parts(self) -> list[str]:
+        """Part folders of the newest published version (the seed before any)."""
+        newest = self._newest()
+        if newest is not None:
+            return list(newest.parts)
+        return [self.seed] if self.seed else []
 
-    def read(self) -> DataFrame:
-        path = self.current_path()
-        if path is None:
+    def _read_parts(self, parts: list[str]) -> DataFrame:
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(path)
+        return self.spark.read.schema(self.schema).parquet(*parts)
 
-    def write(self, df: DataFrame, cluster_by=("url",)) -> str:
-        """Write ``df`` as the next version and publish it; returns its path."""
+    def read(self) -> DataFrame:
+        """The newest version. Its files are listed now and never change later."""
+        return self._read_parts(self.current_parts())
+
+    def added(self) -> DataFrame:
+        """Rows of the newest version that are not in the seed."""
+        return self._read_parts([p for p in self.current_parts() if p != self.seed])
+
+    def _write_part(self, df: DataFrame, cluster_by) -> tuple[str, str]:
         stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         version = f"{stamp}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.root}/v-{version}"
+        path = f"{self.root}/part-{version}"
         out = df.select([f.name for f in self.schema.fields])
         if cluster_by:
             out = out.sortWithinPartitions(*cluster_by)
         out.write.mode("errorifexists").parquet(path)
-        rows = self.spark.read.schema(self.schema).parquet(path).count()
-        entry = self.spark.createDataFrame([(version, path, rows)], VERSION_LOG)
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
-        return path
-
+        return version, path
 
-class AppendTable:
-    """An append-only table that starts from an optional read-only seed."""
-
-    def __init__(self, spark: SparkSession, root: str, schema, seed: str | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.seed = seed
+    def _publish(self, version: str, parts: list[str]) -> None:
+        entry = self.spark.createDataFrame([(version, parts)], VERSION_LOG)
+        entry.coalesce(1).write.mode("append").parquet(self.log_path)
 
-    @property
-    def data_path(self) -> str:
-        return f"{self.root}/data"
+    def write(self, df: DataFrame, cluster_by=("url",)) -> str:
+        """Replace the table by ``df``; returns the new part folder."""
+        version, path = self._write_part(df, cluster_by)
+        self._publish(version, [path])
+        return path
 
-    def _appended(self):
-        try:
-            return self.spark.read.schema(self.schema).parquet(self.data_path)
-        except Exception:
-            return None
+    def append(self, df: DataFrame, cluster_by=("url",)) -> str:
+        """Add the rows of ``df`` to the table; returns the new part folder.
 
-    def read(self) -> DataFrame:
-        parts = []
-        if self.seed is not None:
-            parts.append(self.spark.read.schema(self.schema).parquet(self.seed))
-        extra = self._appended()
-        if extra is not None:
-            parts.append(extra)
-        if not parts:
-            return self.spark.createDataFrame([], self.schema)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        The previous parts stay as they are; the new version lists them plus
+        the new part, so old rows are never rewritten.
+        """
+        before = self.current_parts()
+        version, path = self._write_part(df, cluster_by)
+        self._publish(version, before + [path])
+        return path
 
-    def append(self, df: DataFrame, cluster_by=("url",)) -> None:
-        append_records(df.select([f.name for f in self.schema.fields]), self.data_path, cluster_by)
+    def read_part(self, path: str) -> DataFrame:
+        """The rows of one part folder, such as the one an append returned."""
+        return self._read_parts([path])

@@ -217,14 +217,7 @@ def run_upserts(df: DataFrame, table: VersionedTable, keys, checkpoint: str):
 
 # -- schemas of the upserted tables ----------------------------------------------------
 
-QUARANTINE = T.StructType(
-    [
-        T.StructField("page_id", T.LongType()),
-        T.StructField("url", T.StringType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("deliveries", T.LongType()),
-    ]
-)
+QUARANTINE = schemas.QUARANTINE
 LATEST = T.StructType(
     [
         T.StructField("url", T.StringType()),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..plans.ingest import IngestPlan
-from ..plans.ingest_queries import IngestStores, run_ingest
+from ..plans.ingest_queries import IngestStores, run_ingest, stacked_counts
 from ..session import table_job, work_dir
 from ..sources.stores import VersionedTable
 from ..sources.tables import load, table_path
@@ -114,24 +114,13 @@ class StreamingIngest:
 
     def added(self) -> DataFrame:
         """One row: rows this stream added to each store, pending and rejects."""
-        authors = self.stores.authors._appended()
-        articles = self.stores.articles._appended()
-        metrics = [
-            ("new_authors", authors),
-            ("new_articles", articles),
-            ("pending", self.stores.pending.read()),
-            ("rejects", self.stores.rejects.read()),
-        ]
-        stacked = None
-        for name, df in metrics:
-            if df is None:
-                one = self.spark.range(1).select(F.lit(name).alias("metric"), F.lit(0).cast("bigint").alias("n"))
-            else:
-                one = df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("metric"), "n")
-            stacked = one if stacked is None else stacked.unionByName(one)
-        names = [n for n, _ in metrics]
-        return stacked.groupBy().pivot("metric", names).agg(F.first("n")).select(
-            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in names]
+        return stacked_counts(
+            [
+                ("new_authors", self.stores.authors.added()),
+                ("new_articles", self.stores.articles.added()),
+                ("pending", self.stores.pending.read()),
+                ("rejects", self.stores.rejects.read()),
+            ]
         )
 
 

@@ -46,7 +46,7 @@ def test_archive_run_rerun_and_conservation(spark, tmp_path):
     seed(spark, str(tmp_path / "seed"))
     stores = ArchiveStores(spark, str(tmp_path / "store"), seeds=str(tmp_path / "seed"))
     before = {r.id for r in stores.live.read().collect()} | {r.id for r in stores.historic.read().collect()}
-    counts = run_archive(spark, stores, AS_OF, 30).first()
+    counts = run_archive(spark, stores, AS_OF, 30).counts().first()
     # id-1 was already historic, so it moves but is not inserted again.
     assert (counts.moved, counts.inserted, counts.live_after, counts.historic_after) == (3, 2, 3, 3)
     live_ids = [r.id for r in stores.live.read().collect()]
@@ -55,7 +55,7 @@ def test_archive_run_rerun_and_conservation(spark, tmp_path):
     assert set(live_ids) | set(hist_ids) == before
     assert not set(live_ids) & set(hist_ids)
     again = run_archive(spark, ArchiveStores(spark, str(tmp_path / "store"), seeds=str(tmp_path / "seed")), AS_OF, 30)
-    assert again.first().moved == 0
+    assert again.counts().first().moved == 0
 
 
 def test_interrupted_move_is_finished_by_the_next_run(spark, tmp_path):
@@ -67,7 +67,7 @@ def test_interrupted_move_is_finished_by_the_next_run(spark, tmp_path):
     stores.historic.append(new_records(moved, stores.historic.read(), "id").checkpoint(), cluster_by=("id",))
     both = stores.live.read().join(stores.historic.read().select("id"), "id")
     assert both.count() == 3
-    counts = run_archive(spark, stores, AS_OF, 30).first()
+    counts = run_archive(spark, stores, AS_OF, 30).counts().first()
     assert (counts.moved, counts.inserted) == (3, 0)
     assert stores.live.read().join(stores.historic.read().select("id"), "id").count() == 0
     assert stores.historic.read().groupBy("id").count().filter(F.col("count") > 1).count() == 0

@@ -127,9 +127,9 @@ def test_ingest_job_rerun_adds_nothing(spark, site, tmp_path_factory):
         df.write.parquet(f"{seeds}/{name}.parquet")
     root = tempfile.mkdtemp(prefix="ingest-store-", dir=str(tmp_path_factory.getbasetemp()))
     stores = IngestStores(spark, root, seeds=seeds)
-    first = run_ingest(spark, start, captures, stores).first()
+    first = run_ingest(spark, start, captures, stores).counts().first()
     assert (first.new_authors, first.new_articles) == (1, 1)
-    second = run_ingest(spark, start, captures, IngestStores(spark, root, seeds=seeds)).first()
+    second = run_ingest(spark, start, captures, IngestStores(spark, root, seeds=seeds)).counts().first()
     assert (second.new_authors, second.new_articles) == (0, 0)
     stored = IngestStores(spark, root, seeds=seeds)
     assert stored.articles.read().count() == 2
