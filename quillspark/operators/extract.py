@@ -359,6 +359,30 @@ def parse_stories(pages: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFram
     return _pages(pages).mapInArrow(run, STORY_PARSED)
 
 
+def extract_authors(pages: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Listing pages to author cards: ``(listing_url, pos, name, href)``.
+
+    One row per card of every ready listing page, ``pos`` counting from 1 in
+    document order; repeated deliveries of a page give its cards once.
+    """
+    parsed = parse_listings(pages, layout).distinct().filter("ready")
+    return parsed.select(F.col("url").alias("listing_url"), F.explode("cards").alias("c")).select(
+        "listing_url", "c.pos", "c.name", "c.href"
+    )
+
+
+def filter_ready_pages(pages: DataFrame, marker_class: str) -> DataFrame:
+    """Pages holding an element of class ``marker_class`` (a whole class token).
+
+    A native substring test drops most other pages before the exact token
+    test runs in Python, so only candidates are looked at closely.
+    """
+    candidates = pages.filter(F.col("html").contains(marker_class))
+    marked = mark_ready(candidates.withColumn("_marker", F.lit(marker_class)), "_marker")
+    ready = marked.filter("ready").select("page_id", "url").distinct()
+    return candidates.join(ready, ["page_id", "url"], "left_semi")
+
+
 def mark_ready(pages: DataFrame, marker_column: str = "marker") -> DataFrame:
     """``(page_id, url, ready)``: whether each page holds its marker class.
 

@@ -92,6 +92,20 @@ def count_transfers(moved: DataFrame, mode: str) -> DataFrame:
     return moved.agg(F.count(F.lit(1)).alias("moved")).select(F.lit(mode).alias("mode"), "moved")
 
 
+def archive(articles: DataFrame, historic: DataFrame, n_days: int = DEFAULT_N_DAYS, as_of=DEFAULT_AS_OF,
+            mode: str = "calendar") -> dict[str, DataFrame]:
+    """The archive over DataFrames: ``next_live``, ``next_historic``, ``count``.
+
+    Nothing is written; ``run_archive`` stores the results history first.
+    """
+    moved = moved_articles(articles, as_of, n_days, mode)
+    return {
+        "next_live": next_live(articles, moved),
+        "next_historic": next_historic(historic, moved),
+        "count": count_transfers(moved, mode),
+    }
+
+
 # -- reports ----------------------------------------------------------------------
 
 

@@ -17,6 +17,7 @@ from ..functions.text import clean_text
 from ..layout import DEFAULT_LAYOUT, Layout
 from ..operators import captures as cap
 from ..operators import extract
+from ..operators.records import drop_untitled_cards
 from ..session import table_job
 from ..sources.tables import load
 from .ingest import split_profile_labels
@@ -34,11 +35,7 @@ def latest_of_kind(captures: DataFrame, url_filter) -> DataFrame:
 def listing_cards_from(captures: DataFrame, layout: Layout = DEFAULT_LAYOUT,
                        prefix: str = LISTING_PREFIX) -> DataFrame:
     """Author cards of the latest capture of every listing page, in order."""
-    pages = latest_of_kind(captures, F.col("url").startswith(prefix))
-    parsed = extract.parse_listings(pages, layout).distinct().filter("ready")
-    return parsed.select(F.col("url").alias("listing_url"), F.explode("cards").alias("c")).select(
-        "listing_url", "c.pos", "c.name", "c.href"
-    )
+    return extract.extract_authors(latest_of_kind(captures, F.col("url").startswith(prefix)), layout)
 
 
 @table_job
@@ -101,7 +98,7 @@ def extract_article_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def titled_cards_from(cards: DataFrame, origin: str = SITE_ORIGIN) -> DataFrame:
     """Titled cards with a link: completed url and normalized update_date."""
     seen_on = F.to_date("fetched_at")
-    return cards.filter(F.col("has_title") & F.col("href").isNotNull()).select(
+    return drop_untitled_cards(cards).filter(F.col("href").isNotNull()).select(
         "author_url",
         "pos",
         "title",

@@ -42,6 +42,7 @@ from ..layout import DEFAULT_LAYOUT, Layout
 from ..operators import captures as cap
 from ..operators import extract
 from ..operators.dedup import first_per_key, new_records
+from ..operators.records import drop_untitled_cards, enrich_by_url, join_author_articles, split_rejects
 from ..schemas import ARTICLE_COLUMNS, AUTHOR_COLUMNS
 from ..sources.tables import read_start_list
 
@@ -161,7 +162,7 @@ class IngestPlan:
         """Titled cards with a link: completed url, normalized update_date."""
         seen_on = F.to_date(F.col("fetched_at"))
         return (
-            self.profile_cards.filter(F.col("has_title") & F.col("href").isNotNull())
+            drop_untitled_cards(self.profile_cards).filter(F.col("href").isNotNull())
             .withColumn("url", complete_link(self.origin, "href"))
             .withColumn("seen_on", seen_on)
             .withColumn("update_date", label_or_capture_day(clean_text("date_label"), seen_on))
@@ -170,10 +171,8 @@ class IngestPlan:
     @cached_property
     def pairs(self) -> DataFrame:
         """Every (listing card of an author) x (titled card on its profile)."""
-        authors = self.author_cards.select(
-            F.col("url").alias("author_url"), "listing_url", F.col("pos").alias("author_pos")
-        )
-        return self.titled.withColumnRenamed("pos", "card_pos").join(authors, "author_url")
+        authors = self.author_cards.select("url", "listing_url", F.col("pos").alias("author_pos"))
+        return join_author_articles(authors, self.titled.withColumnRenamed("pos", "card_pos"))
 
     @cached_property
     def first_cards(self) -> DataFrame:
@@ -250,7 +249,7 @@ class IngestPlan:
         Authors with no capture keep NULL profile fields and has_capture false.
         """
         captured = self.latest.select("url", F.lit(True).alias("has_capture"))
-        joined = self.listed.join(captured, "url", "left").join(self.profile_records, "url", "left")
+        joined = enrich_by_url(self.listed.join(captured, "url", "left"), self.profile_records)
         return joined.select(
             "url",
             "name",
@@ -278,9 +277,7 @@ class IngestPlan:
         fails part-way keeps the fields read before the failure.
         """
         present = self.parsed_profiles.filter("html_present").select("url")
-        rows = self.unseen_listed.join(present, "url", "left_semi").join(
-            self.profile_records, "url", "left"
-        )
+        rows = enrich_by_url(self.unseen_listed.join(present, "url", "left_semi"), self.profile_records)
         return rows.select(
             "url",
             "name",
@@ -340,10 +337,9 @@ class IngestPlan:
             "pos", F.lit("missing link").alias("error"),
         )
         present = self.parsed_profiles.filter("html_present").select("url")
-        partial = (
-            self.unseen_listed.select("url").join(present, "url", "left_semi")
-            .join(self.profile_records.filter(F.col("error").isNotNull()), "url")
-            .select("url", F.lit("profile").alias("stage"), lit_pos.alias("pos"), "error")
+        _, partial = split_rejects(
+            self.unseen_listed.select("url").join(present, "url", "left_semi").join(self.profile_records, "url"),
+            "profile",
         )
         cards = self.profile_cards.filter(F.col("has_title") & F.col("href").isNull()).select(
             F.col("author_url").alias("url"), F.lit("article_card").alias("stage"), "pos",
@@ -383,3 +379,20 @@ class IngestPlan:
         return stacked.groupBy().pivot("metric", names).agg(F.first("n")).select(
             *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in names]
         )
+
+
+def ingest(start_pages: DataFrame, captures: DataFrame, authors: DataFrame | None = None,
+           articles: DataFrame | None = None, historic: DataFrame | None = None,
+           layout: Layout = DEFAULT_LAYOUT, origin: str = SITE_ORIGIN) -> dict[str, DataFrame]:
+    """The ingest over DataFrames: ``new_authors``, ``new_articles``, ``pending``, ``rejects``.
+
+    Nothing is written; ``plans.ingest_queries.run_ingest`` stores the
+    results. Stores left as ``None`` count as empty.
+    """
+    plan = IngestPlan(start_pages, captures, authors, articles, historic, layout=layout, origin=origin)
+    return {
+        "new_authors": plan.new_authors,
+        "new_articles": plan.new_articles,
+        "pending": plan.pending,
+        "rejects": plan.rejects,
+    }

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 
 from quillspark import schemas
-from quillspark.plans.ingest import IngestPlan
+from quillspark.plans.ingest import IngestPlan, ingest
 from quillspark.plans.ingest_queries import IngestStores, run_ingest
 
 SITE = "https://news.example.com"
@@ -135,3 +135,11 @@ def test_ingest_job_rerun_adds_nothing(spark, site, tmp_path_factory):
     assert stored.articles.read().count() == 2
     assert stored.authors.read().count() == 2
     assert {r.kind for r in stored.pending.read().collect()} == {"listing", "profile", "story"}
+
+
+def test_ingest_function_matches_plan(site):
+    start, captures, authors, articles, historic = site
+    out = ingest(start, captures, authors, articles, historic)
+    assert sorted(out) == ["new_articles", "new_authors", "pending", "rejects"]
+    assert [r.url for r in out["new_authors"].collect()] == [f"{SITE}/author/ada"]
+    assert [r.url for r in out["new_articles"].collect()] == [f"{SITE}/article/2"]
