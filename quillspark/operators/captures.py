@@ -72,34 +72,68 @@ def latest_capture_per_url(captures: DataFrame) -> DataFrame:
 
 
 def latest_capture_keys(captures: DataFrame) -> DataFrame:
-    """``(url, page_id, fetched_at)`` of each URL's latest capture.
+    """``(url, page_id, fetched_at, copies)`` of each URL's latest capture.
 
     Reads only the narrow columns, never ``html``: the page bodies are the
     bulk of the table, so jobs that pick captures before parsing them use
     this and learn about each body from the fetched rows themselves.
+    ``copies`` is how many identical rows delivered the winning page_id.
     """
-    per_page = captures.select("url", "page_id", "fetched_at").distinct()
-    best = per_page.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("best"))
+    per_page = captures.groupBy("url", "page_id", "fetched_at").agg(F.count(F.lit(1)).alias("copies"))
+    best = per_page.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id", "copies")).alias("best"))
     return best.select(
-        "url", F.col("best.page_id").alias("page_id"), F.col("best.fetched_at").alias("fetched_at")
+        "url",
+        F.col("best.page_id").alias("page_id"),
+        F.col("best.fetched_at").alias("fetched_at"),
+        F.col("best.copies").alias("copies"),
     )
 
 
+def repeated_page_ids(captures: DataFrame) -> DataFrame:
+    """page_ids delivered more than once, from the narrow ``page_id`` column only."""
+    counts = captures.groupBy("page_id").agg(F.count(F.lit(1)).alias("n"))
+    return counts.filter(F.col("n") > 1).select("page_id")
+
+
+def one_row_per_page(captures: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    """One row per page_id; repeated deliveries are identical rows.
+
+    Rows whose page_id was delivered once pass as they are (an anti-join on
+    the repeated ids, broadcast by adaptive execution when they are few);
+    only the repeated ones are de-duplicated, so most page bodies are never
+    shuffled.
+    """
+    if repeated is None:
+        repeated = repeated_page_ids(captures)
+    once = captures.join(repeated, "page_id", "left_anti")
+    copies = captures.join(repeated, "page_id", "left_semi").dropDuplicates(["page_id"])
+    return once.unionByName(copies)
+
+
+def collapse_copies(pages: DataFrame, copies: str = "copies") -> DataFrame:
+    """One row per page_id, given each row's count of identical ``copies``.
+
+    Pages delivered once pass as they are; only the few delivered more than
+    once are de-duplicated, so page bodies (and what is parsed from them) are
+    never shuffled just to drop repeated deliveries.
+    """
+    once = pages.filter(F.col(copies) == 1)
+    repeated = pages.filter(F.col(copies) > 1).dropDuplicates(["page_id"])
+    return once.unionByName(repeated).drop(copies)
+
+
 def latest_pages(captures: DataFrame, latest: DataFrame | None = None, urls: DataFrame | None = None,
                  url_filter=None) -> DataFrame:
-    """Full rows (with ``html``) of the latest capture of each URL.
+    """Full rows (with ``html``) of the latest capture of each URL, once each.
 
-    ``latest`` is the result of ``latest_capture_per_url`` (computed when not
+    ``latest`` is the result of ``latest_capture_keys`` (computed when not
     given); ``urls`` optionally restricts the result to a one-column ``url``
     DataFrame and ``url_filter`` (a Column predicate on ``url``) restricts it
     by URL pattern on both sides of the join, so the scan of the page bodies
-    is filtered as well. The body is fetched by a semi-join on ``page_id``:
-    the winning ids are small and, when they fit, adaptive execution
-    broadcasts them, so the bodies are read in place and never shuffled.
-
-    Repeated deliveries of a page_id are identical and all pass the join;
-    callers parse the rows and collapse copies on the narrow parsed output
-    (``distinct()``), which is far cheaper than de-duplicating page bodies.
+    is filtered as well. The body is fetched by a join on ``page_id``: the
+    winning ids are small and, when they fit, adaptive execution broadcasts
+    them, so the bodies are read in place. Repeated deliveries of a winner
+    are collapsed with ``collapse_copies``.
     """
     if url_filter is not None:
         captures = captures.filter(url_filter)
@@ -107,10 +141,10 @@ def latest_pages(captures: DataFrame, latest: DataFrame | None = None, urls: Dat
         latest = latest_capture_keys(captures)
     elif url_filter is not None:
         latest = latest.filter(url_filter)
-    winners = latest.select("url", "page_id")
+    winners = latest.select("url", "page_id", "copies")
     if urls is not None:
         winners = winners.join(urls.select("url").distinct(), "url", "left_semi")
-    return captures.join(winners.select("page_id"), "page_id", "left_semi")
+    return collapse_copies(captures.join(winners.select("page_id", "copies"), "page_id"))
 
 
 # Quarantine reasons, in the order they are checked.
@@ -148,13 +182,8 @@ def validate_captures(captures: DataFrame, origin: str = SITE_ORIGIN):
         .groupBy("page_id", "url", "reason")
         .agg(F.count(F.lit(1)).alias("deliveries"))
     )
-    repeated = (
-        captures.groupBy("page_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select("page_id")
-    )
     good = flagged.filter(F.col("reason").isNull()).drop("reason")
-    single = good.join(repeated, "page_id", "left_anti")
-    copies = good.join(repeated, "page_id", "left_semi").dropDuplicates(["page_id"])
-    return single.unionByName(copies), quarantine
+    return one_row_per_page(good, repeated_page_ids(captures)), quarantine
 
 
 def duplicate_deliveries(captures: DataFrame) -> DataFrame:

@@ -120,9 +120,8 @@ def approx_top_recaptured_urls(spark: SparkSession, tables_dir: str, top: int =
 
 def every_story_text(captures: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Cleaned body text of every distinct story capture that holds a body."""
-    pages = (
+    pages = cap.one_row_per_page(
         captures.filter(F.col("url").contains("/article/") & F.col("html").contains(layout.story_body[1]))
-        .dropDuplicates(["page_id"])
     )
     return extract.parse_stories(pages, layout).filter("ready").select(
         "page_id", "url", "fetched_at", clean_text("text").alias("text")

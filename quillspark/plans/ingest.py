@@ -97,13 +97,13 @@ class IngestPlan:
 
     @cached_property
     def latest(self) -> DataFrame:
-        """(url, page_id, fetched_at) of each URL's latest capture; no body read."""
+        """(url, page_id, fetched_at, copies) of each URL's latest capture; no body read."""
         return cap.latest_capture_keys(self.captures)
 
     def _parsed(self, parse, urls: DataFrame) -> DataFrame:
-        """Parse the latest pages of ``urls``, collapsing repeated deliveries."""
+        """Parse the latest page of each of ``urls`` (repeated deliveries once)."""
         pages = cap.latest_pages(self.captures, self.latest, urls)
-        parsed = parse(pages, self.layout).distinct()
+        parsed = parse(pages, self.layout)
         return parsed.checkpoint() if self.materialize else parsed
 
     # -- listings -----------------------------------------------------------
