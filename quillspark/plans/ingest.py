@@ -97,8 +97,13 @@ class IngestPlan:
 
     @cached_property
     def latest(self) -> DataFrame:
-        """(url, page_id, fetched_at, copies) of each URL's latest capture; no body read."""
-        return cap.latest_capture_keys(self.captures)
+        """(url, page_id, fetched_at, copies) of each URL's latest capture; no body read.
+
+        Every parse pass and the pending URLs use it, so with ``materialize``
+        it is computed once (one narrow row per URL) and checkpointed.
+        """
+        latest = cap.latest_capture_keys(self.captures)
+        return latest.checkpoint() if self.materialize else latest
 
     def _parsed(self, parse, urls: DataFrame) -> DataFrame:
         """Parse the latest page of each of ``urls`` (repeated deliveries once)."""
