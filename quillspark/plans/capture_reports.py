@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
@@ -10,6 +10,7 @@ from ..functions.text import clean_text
 from ..layout import DEFAULT_LAYOUT, Layout
 from ..operators import captures as cap
 from ..operators import extract
+from ..operators.ordered import previous_in_order
 from ..session import table_job, work_dir
 from ..sources.stores import VersionedTable
 from ..sources.tables import load
@@ -129,15 +130,14 @@ def every_story_text(captures: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> Da
 
 
 def story_text_changes_from(stories: DataFrame) -> DataFrame:
-    """Captures whose cleaned story text differs from the URL's previous capture."""
-    w = Window.partitionBy("url").orderBy(F.col("fetched_at").asc_nulls_first(), "page_id")
-    prev = stories.select(
-        "url",
-        "page_id",
-        "text",
-        F.lag("page_id").over(w).alias("previous_page_id"),
-        F.lag("text").over(w).alias("previous_text"),
-    )
+    """Captures whose cleaned story text differs from the URL's previous capture.
+
+    Captures of a URL are ordered by fetch time (NULL first), then page_id;
+    the previous capture is found per URL and day, so a URL captured very
+    often is not sorted in one task.
+    """
+    prev = previous_in_order(stories.select("url", "page_id", "fetched_at", "text"), "url", "fetched_at",
+                             "page_id", ["text"])
     return prev.filter(
         F.col("previous_page_id").isNotNull() & (F.col("text") != F.col("previous_text"))
     ).select(

@@ -21,7 +21,6 @@ time. At large scale the state should live in RocksDB
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +30,7 @@ from ..functions.text import clean_text
 from ..layout import DEFAULT_LAYOUT, Layout
 from ..operators import captures as cap
 from ..operators import extract
+from ..operators.ordered import previous_in_order
 from ..session import table_job, work_dir
 from ..sources.stores import VersionedTable
 
@@ -103,15 +103,10 @@ def follower_changes(readings: DataFrame) -> DataFrame:
     delivery takes its place by when it was fetched. NULL differs from a value;
     NULL after NULL is no change.
     """
-    w = Window.partitionBy("url").orderBy("fetched_at", "page_id")
-    prev = readings.select(
-        "url",
-        "page_id",
-        "fetched_at",
-        F.lag("followers").over(w).alias("previous"),
-        F.col("followers").alias("current"),
-        F.lag("page_id").over(w).alias("previous_page_id"),
-    )
+    prev = previous_in_order(
+        readings.select("url", "page_id", "fetched_at", F.col("followers").alias("current")),
+        "url", "fetched_at", "page_id", ["current"],
+    ).withColumnRenamed("previous_current", "previous")
     return prev.filter(
         F.col("previous_page_id").isNotNull() & ~F.col("previous").eqNullSafe(F.col("current"))
     ).select("url", "page_id", "fetched_at", "previous", "current")
