@@ -219,7 +219,7 @@ def late_deliveries(captures: DataFrame, min_lag_seconds: int = 86400, buckets:
     if bounds.lo is None:
         return pages.select(
             "page_id", "url", "fetched_at", F.lit(None).cast("bigint").alias("lag_seconds")
-        ).limit(0)
+        ).filter(F.lit(False))
     width = max(1, -(-(bounds.hi - bounds.lo + 1) // buckets))
     bucketed = pages.withColumn("bucket", F.floor((F.col("page_id") - F.lit(bounds.lo)) / F.lit(width)))
     ts = F.col("fetched_at").cast("double")

@@ -33,9 +33,23 @@ class StopAfterBatches(Exception):
 
 
 def replay_as_arrivals(captures: DataFrame, folder: str, files: int) -> str:
-    """Write ``captures`` as ``files`` Parquet files in page_id (delivery) order."""
-    captures.repartitionByRange(files, "page_id").sortWithinPartitions("page_id").write.parquet(folder)
-    return folder
+    """Write ``captures`` as ``files`` arrival files in page_id (delivery) order.
+
+    A file stream takes files in modification-time order, so the page_id
+    ranges are written one after another, one file each: every run of the
+    stream then sees the same arrivals in the same order. Returns a glob of
+    the arrival files.
+    """
+    bounds = captures.agg(F.min("page_id").alias("lo"), F.max("page_id").alias("hi")).first()
+    if bounds.lo is None:
+        captures.write.parquet(f"{folder}/arrival-00000")
+    else:
+        width = max(1, -(-(bounds.hi - bounds.lo + 1) // files))
+        for i in range(files):
+            lo = bounds.lo + i * width
+            part = captures.filter((F.col("page_id") >= lo) & (F.col("page_id") < lo + width))
+            part.coalesce(1).sortWithinPartitions("page_id").write.parquet(f"{folder}/arrival-{i:05d}")
+    return f"{folder}/arrival-*/*.parquet"
 
 
 class StreamingIngest:
@@ -78,8 +92,9 @@ class StreamingIngest:
                 authors=self.stores.authors.read(),
                 articles=self.stores.articles.read(),
                 historic=self.stores.historic.read(),
+                materialize=True,
             )
-            self.pending.write(plan.pending.checkpoint(), cluster_by=("kind", "url"))
+            self.pending.write(plan.pending, cluster_by=("kind", "url"))
         else:
             run_ingest(self.spark, self.start_pages, captures, self.stores)
 
