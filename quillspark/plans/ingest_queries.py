@@ -110,7 +110,7 @@ def author_listing_membership(spark: SparkSession, tables_dir: str) -> DataFrame
 @table_job
 def unseen_article_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Article URLs on listed profiles that neither store holds, and whether a story exists."""
-    plan = plan_for(spark, tables_dir)
+    plan = plan_for(spark, tables_dir, materialize=True)
     stories = plan.parsed_stories.select("url", F.col("ready").alias("has_story"))
     return plan.wanted.select("url").join(stories, "url", "left").select(
         "url", F.coalesce(F.col("has_story"), F.lit(False)).alias("has_story")
@@ -119,7 +119,8 @@ def unseen_article_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @table_job
 def ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plan_for(spark, tables_dir).rejects
+    """Pages and cards the ingest could not read; each parse pass runs once."""
+    return plan_for(spark, tables_dir, materialize=True).rejects
 
 
 @table_job
