@@ -1,8 +1,9 @@
 """Record-level steps shared by the ingest plan and the reports.
 
 Each is a DataFrame-to-DataFrame step over whole tables: dropping cards
-without a title, splitting failed rows into a reject table, and the two joins
-the ingest computes (profile fields onto authors, authors onto their cards).
+without a title, splitting failed rows into a reject table, the two joins
+the ingest computes (profile fields onto authors, authors onto their cards),
+and the one-row counts that jobs report.
 """
 
 from __future__ import annotations
@@ -44,3 +45,19 @@ def join_author_articles(authors: DataFrame, cards: DataFrame) -> DataFrame:
     Cards of authors that are not in ``authors`` drop out.
     """
     return cards.join(authors.withColumnRenamed("url", "author_url"), "author_url")
+
+
+def row_counts(counted) -> DataFrame:
+    """One row with one bigint column per ``(name, DataFrame)``: its row count.
+
+    Each count is a global aggregate (one partial count per task); the one-row
+    results are stacked and pivoted into a single row.
+    """
+    stacked = None
+    for name, df in counted:
+        one = df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("metric"), "n")
+        stacked = one if stacked is None else stacked.unionByName(one)
+    names = [n for n, _ in counted]
+    return stacked.groupBy().pivot("metric", names).agg(F.first("n")).select(
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in names]
+    )

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions.dates import month_day, published_on
 from ..operators.dedup import new_records, remove_by_key, union_history
+from ..operators.records import row_counts
 from ..session import table_job, work_dir
 from ..sources.stores import VersionedTable
 from ..sources.tables import load, table_path
@@ -164,14 +165,7 @@ class ArchiveRun:
             ("live_after", self.stores.live.read()),
             ("historic_after", self.stores.historic.read()),
         ]
-        stacked = None
-        for name, df in metrics:
-            one = df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("metric"), "n")
-            stacked = one if stacked is None else stacked.unionByName(one)
-        names = [n for n, _ in metrics]
-        return stacked.groupBy().pivot("metric", names).agg(F.first("n")).select(
-            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in names]
-        )
+        return row_counts(metrics)
 
 
 def run_archive(spark: SparkSession, stores: ArchiveStores, as_of, n_days: int = DEFAULT_N_DAYS,

@@ -42,7 +42,13 @@ from ..layout import DEFAULT_LAYOUT, Layout
 from ..operators import captures as cap
 from ..operators import extract
 from ..operators.dedup import first_per_key, new_records
-from ..operators.records import drop_untitled_cards, enrich_by_url, join_author_articles, split_rejects
+from ..operators.records import (
+    drop_untitled_cards,
+    enrich_by_url,
+    join_author_articles,
+    row_counts,
+    split_rejects,
+)
 from ..schemas import ARTICLE_COLUMNS, AUTHOR_COLUMNS
 from ..sources.tables import read_start_list
 
@@ -376,14 +382,7 @@ class IngestPlan:
             ("pending_stories", pending.filter(F.col("kind") == "story")),
             ("new_articles", self.new_articles),
         ]
-        stacked = None
-        for name, df in counted:
-            one = df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("metric"), "n")
-            stacked = one if stacked is None else stacked.unionByName(one)
-        names = [name for name, _ in counted]
-        return stacked.groupBy().pivot("metric", names).agg(F.first("n")).select(
-            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in names]
-        )
+        return row_counts(counted)
 
 
 def ingest(start_pages: DataFrame, captures: DataFrame, authors: DataFrame | None = None,

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
+from ..operators.records import row_counts
 from ..session import table_job, work_dir
 from ..sources.stores import VersionedTable
 from ..sources.tables import load, read_start_list, table_path
@@ -176,19 +177,7 @@ class IngestRun:
             ("pending", self.stores.pending.read()),
             ("rejects", self.stores.rejects.read()),
         ]
-        return stacked_counts(counted)
-
-
-def stacked_counts(counted) -> DataFrame:
-    """One row with one bigint column per ``(name, DataFrame)``: its row count."""
-    stacked = None
-    for name, df in counted:
-        one = df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("metric"), "n")
-        stacked = one if stacked is None else stacked.unionByName(one)
-    names = [n for n, _ in counted]
-    return stacked.groupBy().pivot("metric", names).agg(F.first("n")).select(
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in names]
-    )
+        return row_counts(counted)
 
 
 def run_ingest(spark: SparkSession, start_pages: DataFrame, captures: DataFrame, stores: IngestStores,

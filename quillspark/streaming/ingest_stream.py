@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..plans.ingest import IngestPlan
-from ..plans.ingest_queries import IngestStores, run_ingest, stacked_counts
+from ..operators.records import row_counts
+from ..plans.ingest_queries import IngestStores, run_ingest
 from ..session import table_job, work_dir
 from ..sources.stores import VersionedTable
 from ..sources.tables import load
@@ -129,7 +130,7 @@ class StreamingIngest:
 
     def added(self) -> DataFrame:
         """One row: rows this stream added to each store, pending and rejects."""
-        return stacked_counts(
+        return row_counts(
             [
                 ("new_authors", self.stores.authors.added()),
                 ("new_articles", self.stores.articles.added()),
