@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..session import table_job
 from ..sources.tables import table_path
-from . import decontaminate, langid, packing, pii, simhash
+from . import decontaminate, embeddings, langid, licences, packing, pii, simhash, substrings, tokens
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -70,3 +70,27 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """All documents as token pieces, packed into sequences of at most 2048 tokens."""
     return packing.pack(_read(spark, tables_dir, "documents"), tokenizer_path or tokenizer_file())
+
+
+@table_job
+def repeated_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without byte strings of 200 that occur elsewhere."""
+    return substrings.remove_repeated(_read(spark, tables_dir, "documents"), length=200)
+
+
+@table_job
+def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate groups of vectors with the same label, at a cosine of 0.93 or more."""
+    return embeddings.near_duplicates(_read(spark, tables_dir, "embeddings"), min_cosine=0.93)
+
+
+@table_job
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences stated in every document."""
+    return licences.scan(_read(spark, tables_dir, "documents"))
+
+
+@table_job
+def token_counts(spark: SparkSession, tables_dir: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Tokens of every document under a unigram vocabulary."""
+    return tokens.count_tokens(_read(spark, tables_dir, "documents"), vocabulary_path or tokenizer_file("piece_bpe_32k.model"))
