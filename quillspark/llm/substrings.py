@@ -23,6 +23,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,17 +87,41 @@ def _bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8"), dtype=np.uint8)
 
 
+def _packed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``(id_col, packed)``: texts compressed for the way through a shuffle."""
+
+    def run(batches):
+        codec = zstandard.ZstdCompressor(level=3)
+        for batch in batches:
+            texts = [codec.compress((t or "").encode("utf-8")) for t in batch.column(1).to_pylist()]
+            yield pa.record_batch([batch.column(0), pa.array(texts, pa.binary())], names=[id_col, "packed"])
+
+    return docs.select(id_col, text_col).mapInArrow(run, f"{id_col} {docs.schema[id_col].dataType.simpleString()}, packed binary")
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), dtype=np.uint8)
+
+
 def _batch(columns, names: list[str]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c) for c in columns], names=names)
 
 
 def _block_rows(length: int):
+    """One row for equal blocks of a batch, with all their ``(row, start)`` in ``places``."""
+
     def run(batches):
         for batch in batches:
             found = [blocks_of(_bytes(t), length) for t in batch.column(1).to_pylist()]
-            ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [f.shape[1] for f in found])
-            yield _batch([*np.concatenate([np.zeros((4, 0), np.int64), *found], axis=1), ids.astype(np.int64)],
-                         ["name", "content", "start", "width", "row"])
+            rows = np.repeat(batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64), [f.shape[1] for f in found])
+            name, content, start, width = np.concatenate([np.zeros((4, 0), np.int64), *found], axis=1)
+            order = np.lexsort((content, name))
+            name, content, width = name[order], content[order], width[order]
+            first = np.flatnonzero(np.r_[True, (name[1:] != name[:-1]) | (content[1:] != content[:-1])][: len(name)])
+            places = np.stack([rows[order], start[order]], axis=1)
+            ends = (np.r_[first, len(name)] * places.itemsize * 2).astype(np.int32)
+            packed = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(places.tobytes())])
+            yield pa.record_batch([pa.array(c[first]) for c in (name, content, width)] + [packed], names=["name", "content", "width", "places"])
 
     return run
 
@@ -136,11 +161,17 @@ def _judge_blocks(batches):
 
     Of equal blocks only the first or last is taken apart, next to other content.
     """
-    for (name, _, start, width, row), before, after in beside(batches, 2):
-        whole = before[1] | after[1]
+    for (name, _, width, places), before, after in beside(batches, 2):
+        count = np.fromiter(map(len, places), dtype=np.int64, count=len(places)) // 16
+        whole = before[1] | after[1] | (count > 1)
         apart = (before[0] & ~before[1]) | (after[0] & ~after[1])
         keep = whole | apart
-        yield _batch([c[keep] for c in (row, name, start, width, whole, apart)], ["row", "name", "start", "width", "whole", "apart"])
+        count = count[keep]
+        row, start = np.frombuffer(b"".join(places[keep]), dtype=np.int64).reshape(-1, 2).T
+        first = np.zeros(len(row), dtype=bool)
+        first[np.cumsum(count) - count] = True
+        name, width, whole, apart = (np.repeat(c[keep], count) for c in (name, width, whole, apart))
+        yield _batch([row, name, start, width, whole, apart & first], ["row", "name", "start", "width", "whole", "apart"])
 
 
 def _string_rows(length: int):
@@ -148,7 +179,7 @@ def _string_rows(length: int):
         for batch in batches:
             found = [[np.zeros(0, np.int64)] * 4]
             for row, text, blocks in zip(*(c.to_pylist() for c in batch.columns)):
-                data = _bytes(text)
+                data = _unpacked(text)
                 for block in blocks:
                     first, starts = block["start"], np.arange(block["width"])
                     strings = ByteHashes(data[first : first + block["width"] + length - 1]).of(starts, starts + length)
@@ -164,12 +195,12 @@ def _judge_strings(batches):
         yield _batch([row[keep], start[keep]], ["row", "start"])
 
 
-def _cut(length: int, id_col: str):
+def _cut(id_col: str):
     def run(batches):
         for batch in batches:
             out = []
             for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                data = _bytes(text)
+                data = _unpacked(text)
                 edges = np.zeros(len(data) + 1, dtype=np.int64)
                 for span in spans or []:
                     edges[span["start"]] += 1
@@ -192,12 +223,13 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     whole numbers and unique; null texts are empty.
     """
     text = docs.select(F.col(id_col).cast("long").alias("row"), F.col(text_col).alias("text")).filter("row IS NOT NULL")
-    blocks = text.mapInArrow(_block_rows(length), "name long, content long, start long, width long, row long")
+    blocks = text.mapInArrow(_block_rows(length), "name long, content long, width long, places binary")
     judged = written(
         blocks.repartition("name").sortWithinPartitions("name", "content").mapInArrow(
             _judge_blocks, "row long, name long, start long, width long, whole boolean, apart boolean"), "text-blocks")
     apart = judged.filter("apart").groupBy("row").agg(F.collect_list(F.struct("name", "start", "width")).alias("blocks"))
-    strings = text.join(apart, "row").select("row", "text", "blocks").mapInArrow(
+    long_texts = _packed_texts(text.filter(F.octet_length("text") >= length), "row", "text")
+    strings = long_texts.join(apart, "row").select("row", "packed", "blocks").mapInArrow(
         _string_rows(length), "name long, string long, row long, start long")
     # An anchor may be very common, so its strings are dealt out by their own hash too.
     again = strings.repartition("name", F.col("string").bitwiseAND(F.lit(15))).sortWithinPartitions("name", "string").mapInArrow(
@@ -214,5 +246,5 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spans = written(repeated_spans(docs, id_col, text_col, length).groupBy("row").agg(
         F.collect_list(F.struct("start", "end")).alias("spans")), "repeated-spans")
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).join(spans, F.col(id_col) == F.col("row"), "left").select(id_col, text_col, "spans").mapInArrow(
-        _cut(length, id_col), f"{id_col} {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return _packed_texts(docs, id_col, text_col).join(spans, F.col(id_col) == F.col("row"), "left").select(id_col, "packed", "spans").mapInArrow(
+        _cut(id_col), f"{id_col} {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
