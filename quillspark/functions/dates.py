@@ -2,7 +2,7 @@
 
 Article cards show a date label without a year. A label is *valid* when it is
 ``<weekday>, <month>. <day>`` with English three-letter abbreviations in any
-case, one or more spaces after the comma and after the full stop, a one- or
+case, white space of any kind after the comma and after the full stop, a one- or
 two-digit day and nothing else, and the month-day exists in a leap year (so
 ``Feb. 29`` is valid). The weekday is never checked against the date.
 ``Sept.``, ``Today``, a year or a time make a label invalid.
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 # Weekday and month abbreviations recognised in date labels.
 WEEKDAYS = "mon|tue|wed|thu|fri|sat|sun"
 MONTHS = "jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec"
-LABEL_PATTERN = rf"(?i)^(?:{WEEKDAYS}), +({MONTHS})\. +([0-9]{{1,2}})\z"
+LABEL_PATTERN = rf"(?i)^(?:{WEEKDAYS}),[\s\p{{Z}}]+({MONTHS})\.[\s\p{{Z}}]+([0-9]{{1,2}})\z"
 # Day count of each month in a leap year, January first.
 LEAP_YEAR_MONTH_DAYS = [31, 29, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31]
 
@@ -76,15 +76,14 @@ def _leap_at_or_before(y: Column) -> Column:
 def published_on(label, seen_on, as_of=None) -> Column:
     """Latest date with the label's month and day not after ``seen_on + 1``.
 
-    ``as_of`` (a date string or Column) stands in for a NULL ``seen_on``.
-    NULL for invalid labels.
+    For a NULL ``seen_on`` the date is not after ``as_of`` (a date string or
+    Column): nothing is published after the day of the run. NULL for invalid
+    labels.
     """
     _, month, day = _label_parts(label)
-    seen = _col(seen_on)
+    ref = F.date_add(_col(seen_on), 1)
     if as_of is not None:
-        fallback = F.lit(as_of).cast("date") if isinstance(as_of, str) else as_of
-        seen = F.coalesce(seen, fallback)
-    ref = F.date_add(seen, 1)
+        ref = F.coalesce(ref, F.lit(as_of).cast("date") if isinstance(as_of, str) else as_of)
     y = F.year(ref)
     leap_day = (month == 2) & (day == 29)
     # Ordinary month-days exist every year: this year or the one before. The

@@ -51,6 +51,11 @@ def deliveries(captures: DataFrame) -> DataFrame:
     )
 
 
+def delivery_counts(captures: DataFrame) -> DataFrame:
+    """One row per distinct page_id with its delivery count, without reading page bodies."""
+    return captures.groupBy("page_id", "url", "fetched_at").agg(F.count(F.lit(1)).alias("deliveries"))
+
+
 def latest_capture_per_url(captures: DataFrame) -> DataFrame:
     """One row per URL: the capture all later jobs parse.
 
@@ -189,7 +194,7 @@ def validate_captures(captures: DataFrame, origin: str = SITE_ORIGIN):
 def duplicate_deliveries(captures: DataFrame) -> DataFrame:
     """page_ids delivered more than once, with their url and delivery count."""
     return (
-        deliveries(captures)
+        delivery_counts(captures)
         .filter(F.col("deliveries") > 1)
         .select("page_id", "url", "deliveries")
     )
@@ -209,7 +214,7 @@ def late_deliveries(captures: DataFrame, min_lag_seconds: int = 86400, buckets:
     """
     spark = captures.sparkSession
     pages = (
-        deliveries(captures)
+        delivery_counts(captures)
         .filter(F.col("fetched_at").isNotNull())
         .select("page_id", "url", "fetched_at")
     )

@@ -268,27 +268,11 @@ def _arrow_schema(struct):
     return to_arrow_schema(struct)
 
 
-def spread_pages(df: DataFrame) -> DataFrame:
-    """Spread pages over all cores before the Python parse when input is scarce.
-
-    A scan gives at most one task per Parquet row group, so a table held in a
-    few files would parse on a few cores while the rest wait. When the pages
-    come from fewer files than the session's default parallelism, they are
-    hash-partitioned on ``page_id`` (deterministic, no sort of page bodies)
-    into that many tasks. A large capture table has far more files than
-    cores, and its scan already spreads the parse, so nothing is shuffled.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) >= cores:
-        return df
-    return df.repartition(cores, "page_id")
-
-
 def _pages(df: DataFrame) -> DataFrame:
+    """The columns a parse needs. Pages are parsed where they are read, so their
+    bodies are never shuffled; smaller scan tasks spread the work further."""
     _ship_helpers()
-    return spread_pages(df).select(
+    return df.select(
         "url", "page_id", "fetched_at", F.col("html").isNotNull().alias("html_present"), "html"
     )
 
@@ -402,4 +386,4 @@ def mark_ready(pages: DataFrame, marker_column: str = "marker") -> DataFrame:
                 schema=arrow,
             )
 
-    return spread_pages(pages).select("page_id", "url", "html", marker_column).mapInArrow(run, READY_PARSED)
+    return pages.select("page_id", "url", "html", marker_column).mapInArrow(run, READY_PARSED)

@@ -175,8 +175,8 @@ def run_archive(spark: SparkSession, stores: ArchiveStores, as_of, n_days: int =
     The run reads the current versions of both stores, whose files never
     change, so the writes cannot alter what it computes. The moved rows (with
     their compared key) are checkpointed once, since history, the live table
-    and the counts all use them; the live table is not copied, its next
-    version is the old files minus the moved ids.
+    and the counts all use them. The live table is written anew without the
+    moved ids.
     """
     live = stores.live.read()
     historic = stores.historic.read()

@@ -108,7 +108,7 @@ def approx_top_recaptured_urls(spark: SparkSession, tables_dir: str, top: int =
     error bound. The total is a scalar subquery and the top list a bounded
     ``TakeOrderedAndProject``.
     """
-    per_page = cap.deliveries(_captures(spark, tables_dir)).select("url", "page_id")
+    per_page = cap.delivery_counts(_captures(spark, tables_dir)).select("url", "page_id")
     per_url = per_page.groupBy("url").agg(F.count(F.lit(1)).cast("double").alias("captures"))
     total = per_url.agg(F.sum("captures")).scalar()
     return (

@@ -102,7 +102,7 @@ def crawl_frontier_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unreachable_captures_from(captures: DataFrame, depths: DataFrame) -> DataFrame:
     """Captured URLs that no crawl from the start list reaches."""
-    per_url = cap.deliveries(captures).groupBy("url").agg(
+    per_url = cap.delivery_counts(captures).groupBy("url").agg(
         F.count(F.lit(1)).alias("pages"), F.max("fetched_at").alias("last_fetched_at")
     )
     return per_url.join(depths.select("url"), "url", "left_anti")

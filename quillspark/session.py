@@ -23,6 +23,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
+    # Streams that remember every id keep them on disk, not in executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -46,10 +49,7 @@ def build_session(master: str = "local[8]", app: str = "quillspark", checkpoint_
 def apply_job_conf(spark: SparkSession) -> None:
     """Apply the runtime settings of RECOMMENDED_CONF to an existing session."""
     for k, v in RECOMMENDED_CONF.items():
-        try:
-            spark.conf.set(k, v)
-        except Exception:
-            pass
+        spark.conf.set(k, v)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

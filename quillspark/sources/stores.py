@@ -23,8 +23,8 @@ is read but never written.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,11 +61,18 @@ class VersionedTable:
         return f"{self.root}/_versions"
 
     def _newest(self):
+        """The newest log row, or None when nothing was published yet.
+
+        Only a missing log means that. Any other error is raised: taking it for
+        an empty table would let the next append drop all earlier parts.
+        """
         try:
             log = self.spark.read.schema(VERSION_LOG).parquet(self.log_path)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
-        return log.orderBy(F.col("version").desc()).select("parts").first()
+        return log.orderBy(F.col("version").desc()).first()
 
     def current_parts(self) -> list[str]:
         """Part folders of the newest published version (the seed before any)."""
@@ -88,8 +95,9 @@ class VersionedTable:
         return self._read_parts([p for p in self.current_parts() if p != self.seed])
 
     def _write_part(self, df: DataFrame, cluster_by) -> tuple[str, str]:
-        stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        version = f"{stamp}-{uuid.uuid4().hex[:8]}"
+        newest = self._newest()
+        number = int(newest.version.split("-")[0]) + 1 if newest else 1
+        version = f"{number:012d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/part-{version}"
         out = df.select([f.name for f in self.schema.fields])
         if cluster_by:

@@ -54,15 +54,18 @@ def captures_glob(tables_dir: str) -> str:
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each page_id once, however late a repeat arrives."""
+    """Each page_id once, however late a repeat arrives.
+
+    Copies are identical, so jobs filter first: only ids they need enter the state.
+    """
     return stream.dropDuplicates(["page_id"])
 
 
 def story_texts(stream: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Cleaned body text of every story capture holding a body, recaptures included."""
-    pages = first_deliveries(stream).filter(
+    pages = first_deliveries(stream.filter(
         F.col("url").contains("/article/") & F.col("html").contains(layout.story_body[1])
-    )
+    ))
     return extract.parse_stories(pages, layout).filter("ready").select(
         "page_id", "url", "fetched_at", clean_text("text").alias("text")
     )
@@ -71,9 +74,9 @@ def story_texts(stream: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame
 def listing_cards(stream: DataFrame, layout: Layout = DEFAULT_LAYOUT, prefix: str = LISTING_PREFIX,
                   origin: str = SITE_ORIGIN) -> DataFrame:
     """Author cards of every ready listing capture, each poll separately."""
-    pages = first_deliveries(stream).filter(
+    pages = first_deliveries(stream.filter(
         F.col("url").startswith(prefix) & F.col("html").contains(layout.listing_container[1])
-    )
+    ))
     parsed = extract.parse_listings(pages, layout).filter("ready")
     return parsed.select("page_id", F.col("url").alias("listing_url"), F.explode("cards").alias("c")).select(
         "page_id",
@@ -87,11 +90,11 @@ def listing_cards(stream: DataFrame, layout: Layout = DEFAULT_LAYOUT, prefix: st
 
 def follower_readings(stream: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """``(url, page_id, fetched_at, followers)`` of every ready profile capture."""
-    pages = first_deliveries(stream).filter(
+    pages = first_deliveries(stream.filter(
         F.col("url").contains("/author/")
         & F.col("fetched_at").isNotNull()
         & F.col("html").contains(layout.profile_ready[1])
-    )
+    ))
     parsed = extract.parse_profiles(pages, layout).filter("ready")
     return parsed.select("url", "page_id", "fetched_at", "followers")
 

@@ -156,3 +156,15 @@ def test_url_id_is_sha256_hex(spark):
     urls = ["https://news.example.com/article/1", "ü"]
     got = one_col(spark, urls, url_id)
     assert got == [hashlib.sha256(u.encode()).hexdigest() for u in urls]
+
+
+@pytest.mark.parametrize("label, seen_on, expected", [
+    ("Tue, Jul. 2", None, "2018-07-02"),  # not after the day of the run
+    ("Mon, Jul. 1", None, "2019-07-01"),
+    ("Tue, Jul. 2", "2019-07-01", "2019-07-02"),  # one day of time-zone slack after a capture
+    ("Tue,\tJul. 2", "2019-07-01", "2019-07-02"),
+])
+def test_publication_date_without_capture_day(spark, label, seen_on, expected):
+    row = spark.createDataFrame([(label, seen_on)], "label string, seen string").select(
+        published_on("label", F.col("seen").cast("date"), "2019-07-01").cast("string")).first()
+    assert row[0] == expected

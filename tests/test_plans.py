@@ -7,6 +7,7 @@ import re
 import pytest
 
 from conftest import data_dir
+from quillspark.operators import extract
 from quillspark.plans import capture_reports, extraction, ingest_queries, store_reports
 
 REPORTS = {
@@ -45,3 +46,16 @@ def test_parse_passes_read_only_needed_columns(spark):
     # The narrow side that picks the latest capture never reads the bodies.
     narrow = [line for line in plan.splitlines() if "ReadSchema: struct<page_id:bigint,url:string,fetched_at:timestamp>" in line]
     assert narrow
+
+
+@pytest.mark.parametrize("report", [capture_reports.duplicate_deliveries, capture_reports.late_deliveries,
+                                    capture_reports.approx_top_recaptured_urls])
+def test_delivery_reports_do_not_read_page_bodies(spark, report):
+    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan_text(report(spark, data_dir("sf0.01"))))
+    assert schemas and not any("html" in s for s in schemas)
+
+
+def test_page_bodies_are_parsed_where_they_are_read(spark):
+    pages = spark.read.parquet(f"{data_dir('sf0.01')}/captures.parquet")
+    plan = plan_text(extract.parse_stories(pages)).split("== Physical Plan ==")[1]
+    assert "MapInArrow" in plan and "Exchange" not in plan

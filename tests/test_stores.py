@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from pyspark.sql import types as T
 
 from quillspark.sources.stores import VersionedTable
@@ -44,3 +46,27 @@ def test_unpublished_part_is_invisible(spark, tmp_path):
     version, path = table._write_part(spark.createDataFrame([("b", 2)], SCHEMA), ("url",))
     assert os.path.isdir(path)
     assert rows(table.read()) == [("a", 1)]
+
+
+def test_storage_error_is_raised_and_loses_nothing(spark, tmp_path, monkeypatch):
+    table = VersionedTable(spark, str(tmp_path / "t"), SCHEMA)
+    table.append(spark.createDataFrame([("a", 1)], SCHEMA))
+
+    def refuse(self, *paths):
+        raise PermissionError("listing refused")
+
+    # A made-up listing error, as a store without read rights would give.
+    with monkeypatch.context() as patch:
+        patch.setattr(type(spark.read), "parquet", refuse)
+        with pytest.raises(PermissionError):
+            table.append(spark.createDataFrame([("b", 2)], SCHEMA))
+    table.append(spark.createDataFrame([("c", 3)], SCHEMA))
+    assert rows(table.read()) == [("a", 1), ("c", 3)]
+
+
+def test_versions_are_numbered(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"), SCHEMA)
+    for n in range(3):
+        table.write(spark.createDataFrame([("a", n)], SCHEMA))
+    assert table._newest().version.startswith("000000000003-")
+    assert rows(table.read()) == [("a", 2)]
