@@ -26,6 +26,7 @@ from .storage import written
 DEGREE = 24
 CANDIDATES = 48
 BEAM = 24
+STEP = 16
 BLOCK = 256
 RANGE_SLACK = 0.05
 
@@ -72,7 +73,7 @@ def pruned_graph(vectors: np.ndarray) -> np.ndarray:
         found = np.argpartition(-near, wide - 1, axis=1)[:, :wide]
         found = np.take_along_axis(found, np.argsort(-np.take_along_axis(near, found, 1), axis=1, kind="stable"), 1)
         gap = 1 - np.take_along_axis(near, found, 1)
-        between = 1 - np.einsum("ijd,ikd->ijk", vectors[found], vectors[found])
+        between = 1 - vectors[found] @ vectors[found].transpose(0, 2, 1)
         alive = np.ones(found.shape, dtype=bool)
         for k in range(DEGREE):
             best = np.argmax(alive, axis=1)
@@ -89,26 +90,32 @@ def medoids_of(vectors: np.ndarray) -> np.ndarray:
     return np.unique(np.argmax(centres @ vectors.T, axis=1))
 
 
-def range_search(vectors: np.ndarray, graph: np.ndarray, medoids: np.ndarray, queries: np.ndarray, low: float) -> np.ndarray:
-    """For each query (a row number), which vectors the walk finds at ``low`` or more."""
-    rows, width = np.arange(len(queries)), min(BEAM, len(vectors))
+def range_search(vectors: np.ndarray, starts: np.ndarray, neighbours: np.ndarray, medoids: np.ndarray, queries: np.ndarray, low: float) -> np.ndarray:
+    """For each query (a row number), which vectors the walk finds at ``low`` or more.
+
+    The neighbours of vector ``n`` are ``neighbours[starts[n]:starts[n + 1]]``.
+    """
+    width = min(BEAM, len(vectors))
     score = np.full((len(queries), len(vectors)), -np.inf)
     score[:, medoids] = vectors[queries] @ vectors[medoids].T
     waiting = score.copy()
+    step = min(STEP, len(vectors))
     while True:
-        # Walk on while the best unopened vector is in range or among the best so far.
-        best = np.argmax(waiting, axis=1)
-        value = waiting[rows, best]
+        # Walk on while the best unopened vectors are in range or among the best so far.
+        best = np.argpartition(waiting, -step, axis=1)[:, -step:]
+        value = np.take_along_axis(waiting, best, 1)
         bar = np.minimum(low - RANGE_SLACK, np.partition(score, -width, axis=1)[:, -width])
-        going = np.flatnonzero(np.isfinite(value) & (value >= bar))
+        going, which = np.nonzero(np.isfinite(value) & (value >= bar[:, None]))
         if not len(going):
             return score >= low
-        waiting[going, best[going]] = -np.inf
-        next_to = graph[best[going]]
-        who, which = np.nonzero(next_to >= 0)
-        who, node = going[who], next_to[who, which]
+        opened = best[going, which]
+        waiting[going, opened] = -np.inf
+        degree = starts[opened + 1] - starts[opened]
+        first = np.repeat(starts[opened] - np.cumsum(degree) + degree, degree)
+        who, node = np.repeat(going, degree), neighbours[first + np.arange(len(first))]
         new = np.isneginf(score[who, node])
-        who, node = who[new], node[new]
+        pairs = np.unique(who[new] * len(vectors) + node[new])
+        who, node = np.divmod(pairs, len(vectors))
         value = np.einsum("ij,ij->i", vectors[queries[who]], vectors[node])
         score[who, node] = waiting[who, node] = value
 
@@ -130,16 +137,15 @@ def _links(min_cosine: float):
         ids, vectors = frame["node"].to_numpy(), _matrix(frame["unit"])
         copies, shard = frame["copies"].to_numpy(), frame["shard"].iloc[0]
         lists = [np.flatnonzero(np.isin(ids, near, assume_unique=True)) for near in frame["near"]]
-        graph = np.full((len(ids), max(map(len, lists), default=0) or 1), -1, dtype=np.int64)
-        for row, near in enumerate(lists):
-            graph[row, : len(near)] = near
+        starts, neighbours = np.cumsum([0, *map(len, lists)]), np.concatenate(lists)
         # A pair that meets in several shards counts in the first of them.
-        member = np.array([s.tolist() + [-1] * (max(map(len, frame["shards"])) - len(s)) for s in frame["shards"]])
+        most = max(map(len, frame["shards"]))
+        member = np.array([[*s, *[-1] * (most - len(s))] for s in frame["shards"]])
         count, root = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
         medoids = medoids_of(vectors)
         for at in range(0, len(ids), BLOCK):
             queries = np.arange(at, min(at + BLOCK, len(ids)))
-            one, two = np.nonzero(range_search(vectors, graph, medoids, queries, min_cosine))
+            one, two = np.nonzero(range_search(vectors, starts, neighbours, medoids, queries, min_cosine))
             one = one + at
             one, two = one[one != two], two[one != two]
             earlier = np.zeros(len(one), dtype=bool)
