@@ -26,8 +26,8 @@ from .storage import written
 DEGREE = 24
 CANDIDATES = 48
 BEAM = 24
-STEP = 16
 BLOCK = 256
+QUERIES = 64
 RANGE_SLACK = 0.05
 
 
@@ -90,34 +90,47 @@ def medoids_of(vectors: np.ndarray) -> np.ndarray:
     return np.unique(np.argmax(centres @ vectors.T, axis=1))
 
 
+def _raise_best(best: np.ndarray, who: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """The highest scores of each query, after those in ``value`` joined them."""
+    width = best.shape[1]
+    order = np.lexsort((-value, who))
+    who, value = who[order], value[order]
+    place = np.arange(len(who)) - np.searchsorted(who, who)
+    high = place < width
+    more = np.full_like(best, -np.inf)
+    more[who[high], place[high]] = value[high]
+    return np.partition(np.concatenate([best, more], axis=1), width, axis=1)[:, width:]
+
+
 def range_search(vectors: np.ndarray, starts: np.ndarray, neighbours: np.ndarray, medoids: np.ndarray, queries: np.ndarray, low: float) -> np.ndarray:
     """For each query (a row number), which vectors the walk finds at ``low`` or more.
 
     The neighbours of vector ``n`` are ``neighbours[starts[n]:starts[n + 1]]``.
     """
-    width = min(BEAM, len(vectors))
     score = np.full((len(queries), len(vectors)), -np.inf)
     score[:, medoids] = vectors[queries] @ vectors[medoids].T
-    waiting = score.copy()
-    step = min(STEP, len(vectors))
-    while True:
-        # Walk on while the best unopened vectors are in range or among the best so far.
-        best = np.argpartition(waiting, -step, axis=1)[:, -step:]
-        value = np.take_along_axis(waiting, best, 1)
-        bar = np.minimum(low - RANGE_SLACK, np.partition(score, -width, axis=1)[:, -width])
-        going, which = np.nonzero(np.isfinite(value) & (value >= bar[:, None]))
-        if not len(going):
-            return score >= low
-        opened = best[going, which]
-        waiting[going, opened] = -np.inf
+    turn = np.zeros(score.shape, dtype=np.int32)
+    who, node = np.repeat(np.arange(len(queries)), len(medoids)), np.tile(medoids, len(queries))
+    best = np.full((len(queries), min(BEAM, len(vectors))), -np.inf)
+    while len(who):
+        # Walk on from what is in range or among the best so far. The bar never
+        # falls, so a vector that is below it now need not be kept for later.
+        value = score[who, node]
+        best = _raise_best(best, who, value)
+        going = value >= np.minimum(low - RANGE_SLACK, best.min(axis=1))[who]
+        who, opened = who[going], node[going]
         degree = starts[opened + 1] - starts[opened]
         first = np.repeat(starts[opened] - np.cumsum(degree) + degree, degree)
-        who, node = np.repeat(going, degree), neighbours[first + np.arange(len(first))]
+        who, node = np.repeat(who, degree), neighbours[first + np.arange(len(first))]
         new = np.isneginf(score[who, node])
-        pairs = np.unique(who[new] * len(vectors) + node[new])
-        who, node = np.divmod(pairs, len(vectors))
-        value = np.einsum("ij,ij->i", vectors[queries[who]], vectors[node])
-        score[who, node] = waiting[who, node] = value
+        who, node = who[new], node[new]
+        # A vector that several neighbours lead to is taken once.
+        at = np.arange(len(who), dtype=np.int32)
+        turn[who, node] = at
+        once = turn[who, node] == at
+        who, node = who[once], node[once]
+        score[who, node] = np.einsum("ij,ij->i", vectors[queries[who]], vectors[node])
+    return score >= low
 
 
 def _edges(frame: pd.DataFrame) -> pd.DataFrame:
@@ -143,8 +156,8 @@ def _links(min_cosine: float):
         member = np.array([[*s, *[-1] * (most - len(s))] for s in frame["shards"]])
         count, root = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
         medoids = medoids_of(vectors)
-        for at in range(0, len(ids), BLOCK):
-            queries = np.arange(at, min(at + BLOCK, len(ids)))
+        for at in range(0, len(ids), QUERIES):
+            queries = np.arange(at, min(at + QUERIES, len(ids)))
             one, two = np.nonzero(range_search(vectors, starts, neighbours, medoids, queries, min_cosine))
             one = one + at
             one, two = one[one != two], two[one != two]
