@@ -93,7 +93,8 @@ def medoids_of(vectors: np.ndarray) -> np.ndarray:
 def _raise_best(best: np.ndarray, who: np.ndarray, value: np.ndarray) -> np.ndarray:
     """The highest scores of each query, after those in ``value`` joined them."""
     width = best.shape[1]
-    order = np.lexsort((-value, who))
+    higher = np.flatnonzero(value > best.min(axis=1)[who])
+    order = higher[np.lexsort((-value[higher], who[higher]))]
     who, value = who[order], value[order]
     place = np.arange(len(who)) - np.searchsorted(who, who)
     high = place < width
@@ -107,30 +108,34 @@ def range_search(vectors: np.ndarray, starts: np.ndarray, neighbours: np.ndarray
 
     The neighbours of vector ``n`` are ``neighbours[starts[n]:starts[n + 1]]``.
     """
-    score = np.full((len(queries), len(vectors)), -np.inf)
-    score[:, medoids] = vectors[queries] @ vectors[medoids].T
-    turn = np.zeros(score.shape, dtype=np.int32)
-    who, node = np.repeat(np.arange(len(queries)), len(medoids)), np.tile(medoids, len(queries))
-    best = np.full((len(queries), min(BEAM, len(vectors))), -np.inf)
-    while len(who):
+    n = len(vectors)
+    asked, degrees = vectors[queries], np.diff(starts)
+    # One entry for each query and vector, in one row: whether the walk met the
+    # vector, and whether it is in range.
+    met, found = np.zeros(len(queries) * n, dtype=bool), np.zeros(len(queries) * n, dtype=bool)
+    turn = np.zeros(len(queries) * n, dtype=np.int32)
+    best = np.full((len(queries), min(BEAM, n)), -np.inf)
+    entry = (np.arange(len(queries))[:, None] * n + medoids).ravel()
+    while len(entry):
+        met[entry] = True
+        who, node = np.divmod(entry, n)
+        value = np.einsum("ij,ij->i", asked[who], vectors[node])
+        found[entry[value >= low]] = True
         # Walk on from what is in range or among the best so far. The bar never
         # falls, so a vector that is below it now need not be kept for later.
-        value = score[who, node]
         best = _raise_best(best, who, value)
         going = value >= np.minimum(low - RANGE_SLACK, best.min(axis=1))[who]
         who, opened = who[going], node[going]
-        degree = starts[opened + 1] - starts[opened]
-        first = np.repeat(starts[opened] - np.cumsum(degree) + degree, degree)
-        who, node = np.repeat(who, degree), neighbours[first + np.arange(len(first))]
-        new = np.isneginf(score[who, node])
-        who, node = who[new], node[new]
+        degree = degrees[opened]
+        ends = np.cumsum(degree)
+        near = neighbours[np.repeat(starts[opened] - ends + degree, degree) + np.arange(degree.sum())]
+        entry = np.repeat(who * n, degree) + near
+        entry = entry[~met[entry]]
         # A vector that several neighbours lead to is taken once.
-        at = np.arange(len(who), dtype=np.int32)
-        turn[who, node] = at
-        once = turn[who, node] == at
-        who, node = who[once], node[once]
-        score[who, node] = np.einsum("ij,ij->i", vectors[queries[who]], vectors[node])
-    return score >= low
+        at = np.arange(len(entry), dtype=np.int32)
+        turn[entry] = at
+        entry = entry[turn[entry] == at]
+    return found.reshape(len(queries), n)
 
 
 def _edges(frame: pd.DataFrame) -> pd.DataFrame:
@@ -212,7 +217,8 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.93, shard_size: in
 
     ``vectors`` has ``vec_id``, ``embedding`` and ``label``. Only vectors with the
     same label and length are compared; those that are null, zero or hold a null or
-    non-finite number have no links, nor have those without a label. The centres
+    non-finite number have no links, nor have those without a label. A shard holds
+    about ``shard_size`` vectors, and each vector joins ``overlap`` of them. The centres
     come from about ``sample_size`` vectors. ``recall`` is the measured share of
     links found, over ``audit_size`` vectors.
     """
@@ -227,7 +233,9 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.93, shard_size: in
     centres, first = {}, 0
     for row in sizes:
         seen = _matrix(sample.get((row.label, row.bytes)) or [np.ones(row.bytes // 8).tobytes()])
-        centres[row.label, row.bytes] = first, centres_of(seen, -(-row["count"] // shard_size))
+        # A vector counts in each shard it joins, unless one shard takes them all.
+        shards = 1 if row["count"] <= shard_size else -(-row["count"] * overlap // shard_size)
+        centres[row.label, row.bytes] = first, centres_of(seen, shards)
         first += len(centres[row.label, row.bytes][1])
     shape = distinct.schema.simpleString()[7:-1].replace(":", " ").replace(",", ", ")
     while True:
