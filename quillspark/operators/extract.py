@@ -83,6 +83,12 @@ STORY_PARSED = T.StructType(
     PAGE_KEY_FIELDS + [T.StructField("ready", B), T.StructField("text", S)]
 )
 
+PROFILE_TEXTS = T.StructType(
+    PAGE_KEY_FIELDS
+    + [T.StructField("ready", B)]
+    + [T.StructField(name, S) for name in ("followers", "bio_text", "company_text", "since_text")]
+)
+
 READY_PARSED = T.StructType(
     [T.StructField("page_id", T.LongType()), T.StructField("url", S), T.StructField("ready", B)]
 )
@@ -214,6 +220,24 @@ def read_profile(html, layout: Layout = DEFAULT_LAYOUT):
     return out
 
 
+def read_profile_texts(html, layout: Layout = DEFAULT_LAYOUT) -> dict:
+    """Header texts of a profile page; a missing element leaves out only its own."""
+    if not html or layout.profile_ready[1] not in html:
+        return {"ready": False}
+    root = parse_html(html)
+    if root.find(*layout.profile_ready) is None:
+        return {"ready": False}
+    bio = root.find(*layout.short_bio)
+    expanded = bio is not None and bio.find("a", None) is not None
+    found = {
+        "followers": root.find_path(*layout.followers),
+        "bio_text": root.find(*layout.expanded_bio) if expanded else bio,
+        "company_text": root.find(*(layout.expanded_company if expanded else layout.compact_company)),
+        "since_text": root.find(*(layout.expanded_since if expanded else layout.compact_since)),
+    }
+    return {"ready": True} | {name: node.text() for name, node in found.items() if node is not None}
+
+
 def read_story(html, layout: Layout = DEFAULT_LAYOUT):
     """(ready, text) of a story page: all text of the first body container."""
     if not html or layout.story_body[1] not in html:
@@ -321,6 +345,22 @@ def parse_profiles(pages: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFra
     return _pages(pages).mapInArrow(run, PROFILE_PARSED)
 
 
+def parse_profile_texts(pages: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """One row per profile page: its header texts, each read by itself."""
+    arrow = _arrow_schema(PROFILE_TEXTS)
+    keys = [f.name for f in PAGE_KEY_FIELDS]
+    names = arrow.names[len(keys):]
+
+    def run(batches):
+        for chunk in _chunks(batches):
+            parsed = [read_profile_texts(h, layout) for h in chunk.column("html").to_pylist()]
+            cols = [_keep(chunk, arrow, key) for key in keys]
+            cols += [pa.array([p.get(name) for p in parsed], arrow.field(name).type) for name in names]
+            yield pa.RecordBatch.from_arrays(cols, schema=arrow)
+
+    return _pages(pages).mapInArrow(run, PROFILE_TEXTS)
+
+
 def parse_stories(pages: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """One row per story page: ``ready`` and the raw body ``text``."""
     arrow = _arrow_schema(STORY_PARSED)

@@ -17,6 +17,8 @@ CAPTURES = T.StructType(
 
 START_PAGES = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("line", S)])
 
+START_FILES = T.StructType([T.StructField("file_id", T.LongType()), T.StructField("content", S)])
+
 AUTHOR_COLUMNS = ["url", "name", "followers", "picture", "user_id", "since", "description", "firm_name"]
 AUTHORS = T.StructType([T.StructField(c, S) for c in AUTHOR_COLUMNS])
 

@@ -23,6 +23,7 @@ is read but never written.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -48,13 +49,17 @@ def append_records(df: DataFrame, path: str, cluster_by=("url",)) -> None:
 
 
 class VersionedTable:
-    """A table made of immutable part folders, changed by publishing versions."""
+    """A table made of immutable part folders, changed by publishing versions.
 
-    def __init__(self, spark: SparkSession, root: str, schema, seed: str | None = None):
+    ``partition_by`` names columns, last in ``schema``, that get a folder per value.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema, seed: str | None = None, partition_by=()):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.seed = seed
+        self.partition_by = partition_by
 
     @property
     def log_path(self) -> str:
@@ -84,7 +89,10 @@ class VersionedTable:
     def _read_parts(self, parts: list[str]) -> DataFrame:
         if not parts:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*parts)
+        reader = self.spark.read.schema(self.schema)
+        if self.partition_by:  # one scan finds the value folders below one root only
+            return reduce(DataFrame.unionByName, [reader.parquet(part) for part in parts])
+        return reader.parquet(*parts)
 
     def read(self) -> DataFrame:
         """The newest version. Its files are listed now and never change later."""
@@ -101,8 +109,8 @@ class VersionedTable:
         path = f"{self.root}/part-{version}"
         out = df.select([f.name for f in self.schema.fields])
         if cluster_by:
-            out = out.sortWithinPartitions(*cluster_by)
-        out.write.mode("errorifexists").parquet(path)
+            out = out.sortWithinPartitions(*self.partition_by, *cluster_by)
+        out.write.mode("errorifexists").partitionBy(*self.partition_by).parquet(path)
         return version, path
 
     def _publish(self, version: str, parts: list[str]) -> None:

@@ -14,7 +14,9 @@ from .. import schemas
 
 TABLE_SCHEMAS = {
     "captures": schemas.CAPTURES,
+    "profile_visits": schemas.CAPTURES,
     "start_pages": schemas.START_PAGES,
+    "start_files": schemas.START_FILES,
     "authors": schemas.AUTHORS,
     "articles": schemas.ARTICLES,
     "historic_articles": schemas.ARTICLES,
