@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def first_per_key(df: DataFrame, key, order_by, keep_count: str | None = None) -> DataFrame:
+def first_per_key(df: DataFrame, key, order_by, keep_count: str | None = None,
+                  weight: str | None = None) -> DataFrame:
     """The first row of each ``key`` by ``order_by`` (all columns break ties).
 
     Implemented as ``min(struct(order..., rest...))`` per key: a partial
     aggregate runs before the shuffle, so a hot key costs one row per map
-    task. ``keep_count`` adds the number of rows of each key under that name.
-    NULL keys are dropped.
+    task. ``keep_count`` adds the number of rows of each key under that name,
+    or the sum of their ``weight`` where a row stands for several. NULL keys are
+    dropped.
     """
     keys = [key] if isinstance(key, str) else list(key)
     order = [order_by] if isinstance(order_by, str) else list(order_by)
@@ -25,7 +27,7 @@ def first_per_key(df: DataFrame, key, order_by, keep_count: str | None = None) -
     packed = F.struct(*[F.col(c) for c in order + rest])
     aggs = [F.min(packed).alias("_first")]
     if keep_count:
-        aggs.append(F.count(F.lit(1)).alias(keep_count))
+        aggs.append((F.sum(weight) if weight else F.count(F.lit(1))).alias(keep_count))
     cond = None
     for k in keys:
         c = F.col(k).isNotNull()

@@ -146,9 +146,10 @@ class IngestPlan:
 
     @cached_property
     def listed(self) -> DataFrame:
-        """One row per listed author url: its first card by (listing, pos)."""
-        return first_per_key(self.author_cards, "url", ["listing_url", "pos"]).select(
-            "url", "name", "listing_url", "pos"
+        """One row per listed author url: its first card by (listing, pos), and
+        how many listing cards show the author."""
+        return first_per_key(self.author_cards, "url", ["listing_url", "pos"], keep_count="n_listed").select(
+            "url", "name", "listing_url", "pos", "n_listed"
         )
 
     # -- profiles -----------------------------------------------------------
@@ -181,17 +182,17 @@ class IngestPlan:
 
     @cached_property
     def pairs(self) -> DataFrame:
-        """Every (listing card of an author) x (titled card on its profile)."""
-        authors = self.author_cards.select("url", "listing_url", F.col("pos").alias("author_pos"))
+        """Titled profile cards, each with its author's first listing card."""
+        authors = self.listed.select("url", "listing_url", F.col("pos").alias("author_pos"), "n_listed")
         return join_author_articles(authors, self.titled.withColumnRenamed("pos", "card_pos"))
 
     @cached_property
     def first_cards(self) -> DataFrame:
-        """Per article url the winning card, plus how many cards show it."""
-        ranked = first_per_key(
-            self.pairs, "url", ["listing_url", "author_pos", "card_pos"], keep_count="n_cards"
-        )
-        return ranked
+        """Per article url the winning card, plus how many cards show it, counted
+        once for every listing card of their authors."""
+        return first_per_key(
+            self.pairs, "url", ["listing_url", "author_pos", "card_pos"], keep_count="n_cards", weight="n_listed"
+        ).drop("n_listed")
 
     # -- stores ---------------------------------------------------------------
 
