@@ -139,6 +139,9 @@ def latest_pages(captures: DataFrame, latest: DataFrame | None = None, urls: Dat
     winning ids are small and, when they fit, adaptive execution broadcasts
     them, so the bodies are read in place. Repeated deliveries of a winner
     are collapsed with ``collapse_copies``.
+
+    Captures laid out by a ``kind`` column (see ``plans.capture_layout``) are
+    read only from the folders, at most four, of the kinds that winners have.
     """
     if url_filter is not None:
         captures = captures.filter(url_filter)
@@ -149,6 +152,9 @@ def latest_pages(captures: DataFrame, latest: DataFrame | None = None, urls: Dat
     winners = latest.select("url", "page_id", "copies")
     if urls is not None:
         winners = winners.join(urls.select("url").distinct(), "url", "left_semi")
+    if "kind" in captures.columns:
+        kinds = winners.select(page_kind("url").alias("kind")).distinct().collect()
+        captures = captures.filter(F.col("kind").isin([r.kind for r in kinds])).drop("kind")
     return collapse_copies(captures.join(winners.select("page_id", "copies"), "page_id"))
 
 

@@ -19,6 +19,8 @@ is answered without building a tree, which skips most of the Python work on
 
 from __future__ import annotations
 
+import functools
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -93,6 +95,16 @@ READY_PARSED = T.StructType(
     [T.StructField("page_id", T.LongType()), T.StructField("url", S), T.StructField("ready", B)]
 )
 
+# What each kind of parse reads, side by side, for pages parsed before it is
+# known what they are needed for.
+EVERY_KIND = T.StructType(
+    PAGE_KEY_FIELDS
+    + [
+        T.StructField(kind, T.StructType(parsed.fields[len(PAGE_KEY_FIELDS):]))
+        for kind, parsed in (("listing", LISTING_PARSED), ("profile", PROFILE_PARSED), ("story", STORY_PARSED))
+    ]
+)
+
 # Rows parsed per output batch; bounds the memory a task holds at once.
 CHUNK_ROWS = 256
 
@@ -102,11 +114,14 @@ CHUNK_ROWS = 256
 # --------------------------------------------------------------------------
 
 
-def read_listing(html, layout: Layout = DEFAULT_LAYOUT):
-    """(ready, cards) of a listing page; cards are (pos, name, href)."""
+def read_listing(html, layout: Layout = DEFAULT_LAYOUT, tree=parse_html):
+    """(ready, cards) of a listing page; cards are (pos, name, href).
+
+    ``tree`` builds the page's tree; readers that share a page can share it.
+    """
     if not html or layout.listing_ready[1] not in html:
         return False, None
-    root = parse_html(html)
+    root = tree(html)
     if root.find(*layout.listing_ready) is None:
         return False, None
     container = root.find(*layout.listing_container)
@@ -148,7 +163,7 @@ def _article_cards(root, layout: Layout):
     return cards
 
 
-def read_profile(html, layout: Layout = DEFAULT_LAYOUT):
+def read_profile(html, layout: Layout = DEFAULT_LAYOUT, tree=parse_html):
     """Header fields and article cards of one profile page.
 
     Fields are read in page order: followers, picture, card container, then
@@ -164,7 +179,7 @@ def read_profile(html, layout: Layout = DEFAULT_LAYOUT):
     if layout.profile_ready[1] not in html and layout.short_bio[1] not in html:
         out["error"] = "not ready"
         return out
-    root = parse_html(html)
+    root = tree(html)
     short_bio = root.find(*layout.short_bio)
     out["expanded"] = short_bio is not None and short_bio.find("a", None) is not None
     if root.find(*layout.profile_ready) is None:
@@ -238,17 +253,27 @@ def read_profile_texts(html, layout: Layout = DEFAULT_LAYOUT) -> dict:
     return {"ready": True} | {name: node.text() for name, node in found.items() if node is not None}
 
 
-def read_story(html, layout: Layout = DEFAULT_LAYOUT):
+def read_story(html, layout: Layout = DEFAULT_LAYOUT, tree=parse_html):
     """(ready, text) of a story page: all text of the first body container."""
     if not html or layout.story_body[1] not in html:
         return False, None
-    root = parse_html(html)
+    root = tree(html)
     body = root.find(*layout.story_body)
     if body is None:
         return False, None
     return True, body.text()
 
 
+def read_every_kind(html, layout: Layout = DEFAULT_LAYOUT) -> dict:
+    """What the listing, profile and story readers find, from one tree."""
+    tree = functools.cache(parse_html)
+    return {
+        "listing": dict(zip(("ready", "cards"), read_listing(html, layout, tree))),
+        "profile": read_profile(html, layout, tree),
+        "story": dict(zip(("ready", "text"), read_story(html, layout, tree))),
+    }
+
+
 def page_is_ready(html, marker_class) -> bool:
     """True when an element (of any tag) carries the marker class token."""
     if not html or not marker_class or marker_class not in html:
@@ -383,6 +408,26 @@ def parse_stories(pages: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFram
     return _pages(pages).mapInArrow(run, STORY_PARSED)
 
 
+def parse_every_kind(pages: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """One row per page with the results of all three parses in ``listing``,
+    ``profile`` and ``story``, whatever the page's URL looks like."""
+    arrow = _arrow_schema(EVERY_KIND)
+    keys = [f.name for f in PAGE_KEY_FIELDS]
+    kinds = arrow.names[len(keys):]
+
+    def run(batches):
+        for chunk in _chunks(batches):
+            parsed = [read_every_kind(h, layout) for h in chunk.column("html").to_pylist()]
+            cols = [_keep(chunk, arrow, key) for key in keys]
+            cols += [pa.array([p[kind] for p in parsed], arrow.field(kind).type) for kind in kinds]
+            yield pa.RecordBatch.from_arrays(cols, schema=arrow)
+
+    return _pages(pages).mapInArrow(run, EVERY_KIND)
+
+
+PARSERS = {"listing": parse_listings, "profile": parse_profiles, "story": parse_stories}
+
+
 def extract_authors(pages: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Listing pages to author cards: ``(listing_url, pos, name, href)``.
 

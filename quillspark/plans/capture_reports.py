@@ -134,18 +134,21 @@ def story_text_changes_from(stories: DataFrame) -> DataFrame:
 
     Captures of a URL are ordered by fetch time (NULL first), then page_id;
     the previous capture is found per URL and day, so a URL captured very
-    often is not sorted in one task.
+    often is not sorted in one task. Texts are compared by their SHA-256, kept
+    with the length right after the parse: no text is shuffled or parsed twice.
     """
-    prev = previous_in_order(stories.select("url", "page_id", "fetched_at", "text"), "url", "fetched_at",
-                             "page_id", ["text"])
+    texts = stories.select(
+        "url", "page_id", "fetched_at", F.sha2("text", 256).alias("digest"), F.length("text").alias("chars")
+    ).checkpoint()
+    prev = previous_in_order(texts, "url", "fetched_at", "page_id", ["digest", "chars"])
     return prev.filter(
-        F.col("previous_page_id").isNotNull() & (F.col("text") != F.col("previous_text"))
+        F.col("previous_page_id").isNotNull() & (F.col("digest") != F.col("previous_digest"))
     ).select(
         "url",
         "page_id",
         "previous_page_id",
-        F.length("previous_text").alias("chars_before"),
-        F.length("text").alias("chars_after"),
+        F.col("previous_chars").alias("chars_before"),
+        F.col("chars").alias("chars_after"),
     )
 
 

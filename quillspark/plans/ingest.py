@@ -111,10 +111,12 @@ class IngestPlan:
         latest = cap.latest_capture_keys(self.captures)
         return latest.checkpoint() if self.materialize else latest
 
-    def _parsed(self, parse, urls: DataFrame) -> DataFrame:
-        """Parse the latest page of each of ``urls`` (repeated deliveries once)."""
-        pages = cap.latest_pages(self.captures, self.latest, urls)
-        parsed = parse(pages, self.layout)
+    def _parsed(self, kind: str, urls: DataFrame) -> DataFrame:
+        """Parse the latest page of each of ``urls`` as ``kind`` (repeated deliveries once)."""
+        pages = cap.latest_pages(
+            self.captures, self.latest, urls, url_filter=is_author_link("url") if kind == "profile" else None
+        )
+        parsed = extract.PARSERS[kind](pages, self.layout)
         return parsed.checkpoint() if self.materialize else parsed
 
     # -- listings -----------------------------------------------------------
@@ -125,7 +127,7 @@ class IngestPlan:
 
     @cached_property
     def parsed_listings(self) -> DataFrame:
-        return self._parsed(extract.parse_listings, self.start_urls.select("url"))
+        return self._parsed("listing", self.start_urls.select("url"))
 
     @cached_property
     def listing_cards(self) -> DataFrame:
@@ -156,7 +158,7 @@ class IngestPlan:
 
     @cached_property
     def parsed_profiles(self) -> DataFrame:
-        return self._parsed(extract.parse_profiles, self.listed.select("url"))
+        return self._parsed("profile", self.listed.select("url"))
 
     @cached_property
     def profile_cards(self) -> DataFrame:
@@ -213,21 +215,12 @@ class IngestPlan:
 
     @cached_property
     def parsed_stories(self) -> DataFrame:
-        return self._parsed(extract.parse_stories, self.wanted.select("url"))
+        return self._parsed("story", self.wanted.select("url"))
 
     @cached_property
     def new_articles(self) -> DataFrame:
         stories = self.parsed_stories.filter("ready").select("url", clean_text("text").alias("text"))
-        rows = self.wanted.join(stories, "url")
-        return rows.select(
-            url_id("url").alias("id"),
-            "url",
-            "title",
-            "update_date",
-            "author_url",
-            "text",
-            "seen_on",
-        ).select(*ARTICLE_COLUMNS)
+        return self.wanted.join(stories, "url").withColumn("id", url_id("url")).select(*ARTICLE_COLUMNS)
 
     # -- authors --------------------------------------------------------------
 
@@ -304,40 +297,40 @@ class IngestPlan:
     # -- pending and rejects ----------------------------------------------------
 
     @cached_property
-    def pending(self) -> DataFrame:
-        """URLs wanted by this run with no usable capture: (url, kind).
+    def pending_authors(self) -> DataFrame:
+        """Listings and profiles wanted by this run with no usable capture: (url, kind).
 
         listing: start URLs no capture has; profile: unseen listed authors
-        with no capture or a NULL-html latest capture; story: wanted article
-        URLs likewise. Exact string comparison throughout.
+        with no capture or a NULL-html latest capture. Exact string comparison.
         """
         listing = (
             self.start_urls.select("url").distinct()
             .join(self.latest.select("url"), "url", "left_anti")
             .withColumn("kind", F.lit("listing"))
         )
+        return listing.unionByName(self._missing(self.unseen_listed, self.parsed_profiles, "profile"))
+
+    @staticmethod
+    def _missing(urls: DataFrame, parsed: DataFrame, kind: str) -> DataFrame:
+        # A URL with no capture has no parsed row; one whose latest
+        # capture has a NULL body has html_present false.
+        present = parsed.filter("html_present").select("url")
+        return urls.select("url").distinct().join(present, "url", "left_anti").select(
+            "url", F.lit(kind).alias("kind")
+        )
 
-        def missing(urls: DataFrame, parsed: DataFrame, kind: str) -> DataFrame:
-            # A URL with no capture has no parsed row; one whose latest
-            # capture has a NULL body has html_present false.
-            present = parsed.filter("html_present").select("url")
-            return urls.select("url").distinct().join(present, "url", "left_anti").select(
-                "url", F.lit(kind).alias("kind")
-            )
-
-        return listing.unionByName(
-            missing(self.unseen_listed, self.parsed_profiles, "profile")
-        ).unionByName(missing(self.wanted, self.parsed_stories, "story"))
+    @cached_property
+    def pending(self) -> DataFrame:
+        """All URLs wanted by this run with no usable capture, stories included."""
+        return self.pending_authors.unionByName(self._missing(self.wanted, self.parsed_stories, "story"))
 
     @cached_property
-    def rejects(self) -> DataFrame:
-        """Pages and cards that could not be read: (url, stage, pos, error).
+    def rejected_authors(self) -> DataFrame:
+        """Author pages and cards that could not be read: (url, stage, pos, error).
 
         * listing pages whose latest capture is not ready, and listing cards
           without a link;
-        * partial authors (unseen, with html) and why they are partial;
-        * titled article cards without a link;
-        * wanted stories whose latest capture has html but no story body.
+        * partial authors (unseen, with html) and why they are partial.
         """
         lit_pos = F.lit(None).cast("int")
         listing_pages = self.parsed_listings.filter(~F.col("ready")).select(
@@ -353,6 +346,13 @@ class IngestPlan:
             self.unseen_listed.select("url").join(present, "url", "left_semi").join(self.profile_records, "url"),
             "profile",
         )
+        return listing_pages.unionByName(listing_cards).unionByName(partial)
+
+    @cached_property
+    def rejects(self) -> DataFrame:
+        """All rejects: those of the authors, titled article cards without a link, and
+        wanted stories whose latest capture has html but no story body."""
+        lit_pos = F.lit(None).cast("int")
         cards = self.profile_cards.filter(F.col("has_title") & F.col("href").isNull()).select(
             F.col("author_url").alias("url"), F.lit("article_card").alias("stage"), "pos",
             F.lit("missing link").alias("error"),
@@ -361,9 +361,7 @@ class IngestPlan:
             "url", F.lit("story").alias("stage"), lit_pos.alias("pos"),
             F.lit("no story body").alias("error"),
         )
-        return listing_pages.unionByName(listing_cards).unionByName(partial).unionByName(
-            cards
-        ).unionByName(stories)
+        return self.rejected_authors.unionByName(cards).unionByName(stories)
 
     def run_counts(self) -> DataFrame:
         """One-row summary of the run (cards, links, new rows, pending).

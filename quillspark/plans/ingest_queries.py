@@ -53,7 +53,7 @@ def unseen_listed_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
 @table_job
 def listed_authors_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every listed author with the fields of its latest profile (or NULLs)."""
-    return plan_for(spark, tables_dir, with_stores=False).listed_enriched
+    return plan_for(spark, tables_dir, with_stores=False, materialize=True).listed_enriched
 
 
 def author_article_pairs_from(plan: IngestPlan) -> DataFrame:
@@ -74,13 +74,13 @@ def author_article_pairs_from(plan: IngestPlan) -> DataFrame:
 
 @table_job
 def author_article_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return author_article_pairs_from(plan_for(spark, tables_dir, with_stores=False))
+    return author_article_pairs_from(plan_for(spark, tables_dir, with_stores=False, materialize=True))
 
 
 @table_job
 def first_listing_per_article(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The winning (first) listed author of every article URL, and its card count."""
-    return plan_for(spark, tables_dir, with_stores=False).first_cards.select(
+    return plan_for(spark, tables_dir, with_stores=False, materialize=True).first_cards.select(
         "url", "author_url", "listing_url", "author_pos", "card_pos", "n_cards"
     )
 
@@ -88,7 +88,7 @@ def first_listing_per_article(spark: SparkSession, tables_dir: str) -> DataFrame
 @table_job
 def co_listed_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Articles shown by two or more listed authors, with the author that wins."""
-    pairs = author_article_pairs_from(plan_for(spark, tables_dir, with_stores=False))
+    pairs = author_article_pairs_from(plan_for(spark, tables_dir, with_stores=False, materialize=True))
     per_url = pairs.groupBy("url").agg(
         F.array_sort(F.collect_set("author_url")).alias("authors"),
         F.min(F.struct("listing_url", "author_pos", "card_pos", "author_url")).alias("first"),
@@ -198,11 +198,53 @@ def run_ingest(spark: SparkSession, start_pages: DataFrame, captures: DataFrame,
         materialize=True,
         **plan_args,
     )
-    authors_part = stores.authors.append(plan.new_authors)
-    articles_part = stores.articles.append(plan.new_articles)
-    stores.pending.write(plan.pending, cluster_by=("kind", "url"))
-    stores.rejects.write(plan.rejects, cluster_by=("stage", "url"))
-    return IngestRun(stores, authors_part, articles_part)
+    return store_run(plan, stores)
+
+
+def store_run(plan: IngestPlan, stores: IngestStores, once: str | None = None) -> IngestRun:
+    """Write the four outputs of ``plan``; with ``once``, a replay writes only what is missing.
+
+    The insert-only stores come last: what a replay still has to compute then
+    does not depend on rows the first attempt added.
+    """
+    stores.pending.write(plan.pending, cluster_by=("kind", "url"), once=once)
+    stores.rejects.write(plan.rejects, cluster_by=("stage", "url"), once=once)
+    authors_part = stores.authors.append(plan.new_authors, once=once)
+    return IngestRun(stores, authors_part, stores.articles.append(plan.new_articles, once=once))
+
+
+def ingest_authors(spark: SparkSession, tables_dir: str, store_root: str | None = None,
+                   refresh: bool = False) -> tuple[IngestStores, str]:
+    """The author side of an ingest alone: no story page is read.
+
+    Appends the new authors or, with ``refresh``, also brings stored ones up to
+    date by writing the author store's next version. Pending and rejects hold
+    listings and profiles only. Returns the stores and the author part written.
+    """
+    stores = IngestStores(spark, store_root or work_dir(spark, "ingest-authors"), seeds=tables_dir)
+    stored = stores.authors.read()
+    plan = IngestPlan(
+        load(spark, tables_dir, "start_pages"), load(spark, tables_dir, "captures"), authors=stored, materialize=True
+    )
+    stores.pending.write(plan.pending_authors, cluster_by=("kind", "url"))
+    stores.rejects.write(plan.rejected_authors, cluster_by=("stage", "url"))
+    if refresh:
+        return stores, stores.authors.write(refreshed_authors(stored, plan))
+    return stores, stores.authors.append(plan.new_authors)
+
+
+def refreshed_authors(stored: DataFrame, plan: IngestPlan) -> DataFrame:
+    """``stored`` with each field that the author's latest profile shows, plus the new authors.
+
+    A field that could not be read keeps its stored value, an empty one counts as
+    read, and ``url`` and ``user_id`` never change.
+    """
+    fields = [c for c in schemas.AUTHOR_COLUMNS if c not in ("url", "user_id")]
+    fresh = plan.listed_enriched.select("url", *[F.col(c).alias(f"fresh_{c}") for c in fields])
+    updated = stored.join(fresh, "url", "left").withColumns(
+        {c: F.coalesce(f"fresh_{c}", c) for c in fields}
+    )
+    return updated.select(*schemas.AUTHOR_COLUMNS).unionByName(plan.new_authors)
 
 
 def ingest_tables(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> IngestRun:
@@ -227,8 +269,9 @@ def batch_ingest_job(spark: SparkSession, tables_dir: str, store_root: str | Non
 
 @table_job
 def ingest_new_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the ingest; the author rows it appended to the author store."""
-    return ingest_tables(spark, tables_dir).new_authors()
+    """Run the author side of the ingest; the rows it appended to the author store."""
+    stores, part = ingest_authors(spark, tables_dir)
+    return stores.authors.read_part(part)
 
 
 @table_job
@@ -245,8 +288,14 @@ def ingest_pending_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @table_job
 def merge_authors_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the ingest; the author store's new version: stored rows plus new authors."""
-    return ingest_tables(spark, tables_dir).stores.authors.read()
+    """Run the author side of the ingest; the author store's new version: stored rows plus new authors."""
+    return ingest_authors(spark, tables_dir)[0].authors.read()
+
+
+@table_job
+def refresh_authors_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The author store after adding new authors and refreshing stored ones from their latest profile."""
+    return ingest_authors(spark, tables_dir, refresh=True)[0].authors.read()
 
 
 @table_job

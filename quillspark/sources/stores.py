@@ -102,11 +102,15 @@ class VersionedTable:
         """Rows of the newest version that are not in the seed."""
         return self._read_parts([p for p in self.current_parts() if p != self.seed])
 
-    def _write_part(self, df: DataFrame, cluster_by) -> tuple[str, str]:
+    def part_named(self, name: str | None) -> str | None:
+        """The current part that a write with ``once=name`` published, if any."""
+        return next((p for p in self.current_parts() if name and p.endswith(f".{name}")), None)
+
+    def _write_part(self, df: DataFrame, cluster_by, once: str | None) -> tuple[str, str]:
         newest = self._newest()
         number = int(newest.version.split("-")[0]) + 1 if newest else 1
         version = f"{number:012d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.root}/part-{version}"
+        path = f"{self.root}/part-{version}" + (f".{once}" if once else "")
         out = df.select([f.name for f in self.schema.fields])
         if cluster_by:
             out = out.sortWithinPartitions(*self.partition_by, *cluster_by)
@@ -117,23 +121,31 @@ class VersionedTable:
         entry = self.spark.createDataFrame([(version, parts)], VERSION_LOG)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
 
-    def write(self, df: DataFrame, cluster_by=("url",)) -> str:
-        """Replace the table by ``df``; returns the new part folder."""
-        version, path = self._write_part(df, cluster_by)
+    def write(self, df: DataFrame, cluster_by=("url",), once: str | None = None) -> str:
+        """Replace the table by ``df``; returns the new part folder.
+
+        ``once`` names the write: if the current version already holds a part of
+        that name, as when a batch is replayed, nothing is computed or written.
+        """
+        if done := self.part_named(once):
+            return done
+        version, path = self._write_part(df, cluster_by, once)
         self._publish(version, [path])
         return path
 
-    def append(self, df: DataFrame, cluster_by=("url",)) -> str:
+    def append(self, df: DataFrame, cluster_by=("url",), once: str | None = None) -> str:
         """Add the rows of ``df`` to the table; returns the new part folder.
 
         The previous parts stay as they are; the new version lists them plus
-        the new part, so old rows are never rewritten.
+        the new part, so old rows are never rewritten. ``once`` as in ``write``.
         """
+        if done := self.part_named(once):
+            return done
         before = self.current_parts()
-        version, path = self._write_part(df, cluster_by)
+        version, path = self._write_part(df, cluster_by, once)
         self._publish(version, before + [path])
         return path
 
-    def read_part(self, path: str) -> DataFrame:
-        """The rows of one part folder, such as the one an append returned."""
-        return self._read_parts([path])
+    def read_part(self, *paths: str) -> DataFrame:
+        """The rows of given part folders, such as the one an append returned."""
+        return self._read_parts(list(paths))

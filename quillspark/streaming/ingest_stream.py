@@ -1,56 +1,79 @@
 """The ingest as a stream of arriving captures.
 
 A story can arrive before or after the profile that links to it, so one
-micro-batch cannot be ingested on its own. Each batch is therefore first
-stored under its batch id (overwriting, so a replayed batch leaves the same
-files), and the insert-only ingest then runs over all stored captures against
-the current stores. The stores themselves are the state: de-duplication lasts
-forever, and a replayed batch finds its rows already stored and adds nothing.
-The query's checkpoint records which batches are done, so a stop after any
-batch resumes where it left off.
-
-``replay_as_arrivals`` lays an existing capture table out as arrival files in
-delivery (page_id) order, to backfill or rehearse the stream from a table.
+micro-batch cannot be ingested on its own. Each page is therefore parsed once,
+when it arrives, and what the parse read is stored; the insert-only ingest then
+runs over everything parsed so far, against the current stores. No page body is
+read again: later batches read the narrow columns of earlier ones, and texts and
+cards only of the arrivals that hold pages a run needs.
+
+Every write is named after its batch and published once. A batch replayed after
+a stop finds what it already wrote and computes only the rest, so a stream
+stopped at any point stores what an uninterrupted one does.
+
+``deliver`` writes a share of an existing capture table as the next arrival, to
+backfill or rehearse the stream from a table.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import schemas
-from ..plans.ingest import IngestPlan
+from ..layout import DEFAULT_LAYOUT, Layout
+from ..operators import extract
 from ..operators.records import row_counts
-from ..plans.ingest_queries import IngestStores, run_ingest
+from ..plans.ingest import IngestPlan
+from ..plans.ingest_queries import IngestStores, store_run
 from ..session import table_job, work_dir
 from ..sources.stores import VersionedTable
 from ..sources.tables import load
 from .capture_streams import capture_stream, captures_glob
 
+ARRIVAL = T.StructField("arrival", T.IntegerType())
+PARSED_PAGES = T.StructType([*extract.EVERY_KIND.fields, ARRIVAL])
+STORY_SOURCES = T.StructType([T.StructField("url", T.StringType()), ARRIVAL, T.StructField("story_page_id", T.LongType())])
+
 
 class StopAfterBatches(Exception):
     """Raised inside a batch to end a run early, as an outage would."""
 
 
-def replay_as_arrivals(captures: DataFrame, folder: str, files: int) -> str:
-    """Write ``captures`` as ``files`` arrival files in page_id (delivery) order.
+def deliver(captures: DataFrame, folder: str, arrival: int, arrivals: int) -> None:
+    """Write the rows of share ``arrival`` (from 1) of ``arrivals``, dealt by page_id, into ``folder``."""
+    share = captures.filter(F.pmod("page_id", F.lit(arrivals)) == arrival - 1)
+    share.write.parquet(f"{folder}/arrival-{arrival:05d}")
 
-    A file stream takes files in modification-time order, so the page_id
-    ranges are written one after another, one file each: every run of the
-    stream then sees the same arrivals in the same order. Returns a glob of
-    the arrival files.
-    """
-    bounds = captures.agg(F.min("page_id").alias("lo"), F.max("page_id").alias("hi")).first()
-    if bounds.lo is None:
-        captures.write.parquet(f"{folder}/arrival-00000")
-    else:
-        width = max(1, -(-(bounds.hi - bounds.lo + 1) // files))
-        for i in range(files):
-            lo = bounds.lo + i * width
-            part = captures.filter((F.col("page_id") >= lo) & (F.col("page_id") < lo + width))
-            part.coalesce(1).sortWithinPartitions("page_id").write.parquet(f"{folder}/arrival-{i:05d}")
-    return f"{folder}/arrival-*/*.parquet"
+
+def batch_name(arrival: int) -> str:
+    return f"arrival-{arrival}"
+
+
+class ParsedPagesPlan(IngestPlan):
+    """An ingest over pages that were parsed when they arrived."""
+
+    def __init__(self, start_pages: DataFrame, pages: VersionedTable, **stores):
+        super().__init__(start_pages, pages.read(), materialize=True, **stores)
+        self.pages = pages
+
+    @cached_property
+    def latest(self) -> DataFrame:
+        best = F.max(F.struct("fetched_at", "page_id", "arrival")).alias("best")
+        return self.captures.groupBy("url").agg(best).select("url", "best.*").checkpoint()
+
+    def _parsed(self, kind: str, urls: DataFrame) -> DataFrame:
+        wanted = self.latest.join(urls.distinct(), "url", "left_semi").select("page_id", "arrival").checkpoint()
+        # At most one number for each batch so far.
+        arrivals = [r.arrival for r in wanted.select("arrival").distinct().collect()]
+        parts = [self.pages.part_named(batch_name(n)) for n in arrivals]
+        keys = [f.name for f in extract.PAGE_KEY_FIELDS]
+        rows = self.pages.read_part(*parts).join(wanted.select("page_id"), "page_id", "left_semi")
+        return rows.select(*keys, f"{kind}.*").checkpoint()
 
 
 class StreamingIngest:
@@ -63,41 +86,48 @@ class StreamingIngest:
 
     def __init__(self, spark: SparkSession, source: str, root: str, start_pages: DataFrame,
                  seeds: str | None = None, max_files_per_trigger: int | None = None,
-                 fixed_stores: bool = False):
+                 fixed_stores: bool = False, layout: Layout = DEFAULT_LAYOUT):
         self.spark = spark
         self.source = source
         self.root = root.rstrip("/")
         self.start_pages = start_pages
-        self.seeds = seeds
         self.max_files = max_files_per_trigger
         self.fixed_stores = fixed_stores
+        self.layout = layout
         self.stores = IngestStores(spark, f"{self.root}/stores", seeds=seeds)
-        self.pending = VersionedTable(spark, f"{self.root}/pending", schemas.PENDING)
-
-    @property
-    def captures_path(self) -> str:
-        return f"{self.root}/captures"
+        self.pages = VersionedTable(spark, f"{self.root}/pages", PARSED_PAGES)
+        self.story_sources = VersionedTable(spark, f"{self.root}/story_sources", STORY_SOURCES)
 
-    def stored_captures(self) -> DataFrame:
-        return self.spark.read.schema(schemas.CAPTURES).parquet(self.captures_path)
+    def _parse(self, batch: DataFrame, arrival: int) -> None:
+        """Parse the pages of a batch that never arrived before, and store what was read.
 
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        batch.select(*schemas.CAPTURES.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.captures_path}/batch={batch_id}"
+        Repeated deliveries are dropped before the parse, so a batch's own page
+        bodies are shuffled once, by page_id.
+        """
+        if self.pages.part_named(batch_name(arrival)):
+            return
+        fresh = batch.dropDuplicates(["page_id"]).join(self.pages.read().select("page_id"), "page_id", "left_anti")
+        parsed = extract.parse_every_kind(fresh, self.layout).withColumn("arrival", F.lit(arrival))
+        self.pages.append(parsed, cluster_by=(), once=batch_name(arrival))
+
+    def _process(self, batch: DataFrame, arrival: int) -> None:
+        self._parse(batch, arrival)
+        plan = ParsedPagesPlan(
+            self.start_pages,
+            self.pages,
+            authors=self.stores.authors.read(),
+            articles=self.stores.articles.read(),
+            historic=self.stores.historic.read(),
         )
-        captures = self.stored_captures()
+        once = batch_name(arrival)
         if self.fixed_stores:
-            plan = IngestPlan(
-                self.start_pages,
-                captures,
-                authors=self.stores.authors.read(),
-                articles=self.stores.articles.read(),
-                historic=self.stores.historic.read(),
-                materialize=True,
-            )
-            self.pending.write(plan.pending, cluster_by=("kind", "url"))
-        else:
-            run_ingest(self.spark, self.start_pages, captures, self.stores)
+            self.stores.pending.write(plan.pending, cluster_by=("kind", "url"), once=once)
+            return
+        stories = plan.parsed_stories.filter("ready").select(
+            "url", F.lit(arrival).alias("arrival"), F.col("page_id").alias("story_page_id")
+        )
+        self.story_sources.append(stories, once=once)
+        store_run(plan, self.stores, once=once)
 
     def run(self, stop_after_batches: int | None = None) -> bool:
         """Process what has arrived; True when the input was drained.
@@ -108,7 +138,7 @@ class StreamingIngest:
         done = {"n": 0}
 
         def each(batch: DataFrame, batch_id: int) -> None:
-            self._process(batch, batch_id)
+            self._process(batch, batch_id + 1)
             done["n"] += 1
             if stop_after_batches is not None and done["n"] >= stop_after_batches:
                 raise StopAfterBatches(f"stopped after {done['n']} batches")
@@ -128,6 +158,10 @@ class StreamingIngest:
             return False
         return True
 
+    def stored_articles(self) -> DataFrame:
+        """Articles this stream stored, each with its arrival and the page its text came from."""
+        return self.stores.articles.added().join(self.story_sources.read(), "url")
+
     def added(self) -> DataFrame:
         """One row: rows this stream added to each store, pending and rejects."""
         return row_counts(
@@ -159,43 +193,57 @@ def stream_pending_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
         load(spark, tables_dir, "start_pages"), seeds=tables_dir, fixed_stores=True,
     )
     job.run()
-    return job.pending.read()
+    return job.stores.pending.read()
 
 
 @table_job
-def stream_restart_equivalence(spark: SparkSession, tables_dir: str, files: int = 4,
-                               stop_after: int = 2) -> DataFrame:
+def parse_once_per_stream(spark: SparkSession, tables_dir: str, arrivals: int = 4) -> DataFrame:
+    """Articles stored while the capture table arrives in ``arrivals`` shares, each page parsed once."""
+    root = work_dir(spark, "stream-parse-once")
+    captures = load(spark, tables_dir, "captures")
+    job = StreamingIngest(spark, f"{root}/arrivals/*/*.parquet", root, load(spark, tables_dir, "start_pages"), seeds=tables_dir)
+    for arrival in range(1, arrivals + 1):
+        deliver(captures, f"{root}/arrivals", arrival, arrivals)
+        job.run()
+    return job.stored_articles().select(*schemas.ARTICLE_COLUMNS, "arrival", "story_page_id")
+
+
+@table_job
+def stream_restart_equivalence(spark: SparkSession, tables_dir: str, arrivals: int = 4,
+                               stop_at: int = 2) -> DataFrame:
     """Compare an uninterrupted streaming ingest with one stopped and resumed.
 
-    The capture table is replayed as ``files`` arrival files, one per batch.
-    One run drains them; the other stops after ``stop_after`` batches and is
-    restarted from its checkpoint. Returns, per store, the rows each run
-    stored and whether the two stores hold the same rows.
+    The capture table arrives in ``arrivals`` shares. One stream processes each as
+    it comes; the other is stopped in the batch of share ``stop_at``, before that
+    is committed, and restarted from its checkpoint. Returns, per store, the rows
+    each stream stored and whether the two stores hold the same rows.
     """
     root = work_dir(spark, "stream-restart")
-    arrivals = replay_as_arrivals(load(spark, tables_dir, "captures"), f"{root}/arrivals", files)
-    start = load(spark, tables_dir, "start_pages")
-    whole = StreamingIngest(spark, arrivals, f"{root}/whole", start, seeds=tables_dir, max_files_per_trigger=1)
-    whole.run()
-    resumed = StreamingIngest(spark, arrivals, f"{root}/resumed", start, seeds=tables_dir, max_files_per_trigger=1)
-    resumed.run(stop_after_batches=stop_after)
-    resumed.run()
+    captures, start = load(spark, tables_dir, "captures"), load(spark, tables_dir, "start_pages")
+    whole, resumed = (
+        StreamingIngest(spark, f"{root}/arrivals/*/*.parquet", f"{root}/{name}", start, seeds=tables_dir)
+        for name in ("whole", "resumed")
+    )
+    for arrival in range(1, arrivals + 1):
+        deliver(captures, f"{root}/arrivals", arrival, arrivals)
+        whole.run()
+        if arrival == stop_at:
+            resumed.run(stop_after_batches=1)
+        resumed.run()
     out = None
     for name, a, b in (
         ("authors", whole.stores.authors.read(), resumed.stores.authors.read()),
         ("articles", whole.stores.articles.read(), resumed.stores.articles.read()),
     ):
-        differing = a.exceptAll(b).unionByName(b.exceptAll(a)).select(F.lit(1).alias("d"))
-        tagged = (
-            a.select(F.lit(1).alias("u"), F.lit(0).alias("r"), F.lit(0).alias("d"))
-            .unionByName(b.select(F.lit(0).alias("u"), F.lit(1).alias("r"), F.lit(0).alias("d")))
-            .unionByName(differing.select(F.lit(0).alias("u"), F.lit(0).alias("r"), "d"))
+        sides = a.withColumn("n", F.lit(1)).unionByName(b.withColumn("n", F.lit(-1)))
+        per_row = sides.groupBy(*a.columns).agg(
+            F.count_if(F.col("n") > 0).alias("u"), F.count_if(F.col("n") < 0).alias("r")
         )
-        one = tagged.agg(
+        one = per_row.agg(
             F.lit(name).alias("store"),
-            F.sum("u").cast("bigint").alias("uninterrupted"),
-            F.sum("r").cast("bigint").alias("restarted"),
-            (F.sum("d") == 0).alias("same_rows"),
+            F.sum("u").alias("uninterrupted"),
+            F.sum("r").alias("restarted"),
+            F.every(F.col("u") == F.col("r")).alias("same_rows"),
         )
         out = one if out is None else out.unionByName(one)
     return out
