@@ -106,7 +106,7 @@ class VersionedTable:
         """The current part that a write with ``once=name`` published, if any."""
         return next((p for p in self.current_parts() if name and p.endswith(f".{name}")), None)
 
-    def _write_part(self, df: DataFrame, cluster_by, once: str | None) -> tuple[str, str]:
+    def _write_part(self, df: DataFrame, cluster_by, once: str | None = None) -> tuple[str, str]:
         newest = self._newest()
         number = int(newest.version.split("-")[0]) + 1 if newest else 1
         version = f"{number:012d}-{uuid.uuid4().hex[:8]}"

@@ -70,3 +70,11 @@ def test_versions_are_numbered(spark, tmp_path):
         table.write(spark.createDataFrame([("a", n)], SCHEMA))
     assert table._newest().version.startswith("000000000003-")
     assert rows(table.read()) == [("a", 2)]
+
+
+def test_a_named_write_happens_once(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"), SCHEMA)
+    part = table.append(spark.createDataFrame([("a", 1)], SCHEMA), once="batch-1")
+    table.append(spark.createDataFrame([("b", 2)], SCHEMA), once="batch-11")
+    assert table.append(spark.createDataFrame([("a", 3)], SCHEMA), once="batch-1") == part
+    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 1), ("b", 2)]
