@@ -27,9 +27,9 @@ class HistoryByYear(VersionedTable):
         super().__init__(spark, root, schema, partition_by=("year",))
         self.as_of = as_of
 
-    def _write_part(self, df: DataFrame, cluster_by) -> tuple[str, str]:
+    def _write_part(self, df: DataFrame, cluster_by, once: str | None = None) -> tuple[str, str]:
         year = F.year(published_on("update_date", "seen_on", self.as_of))
-        return super()._write_part(df.withColumn("year", year), cluster_by)
+        return super()._write_part(df.withColumn("year", year), cluster_by, once)
 
 
 class ArchiveStoresByYear(ArchiveStores):
