@@ -163,7 +163,13 @@ def _links(min_cosine: float):
         medoids = medoids_of(vectors)
         for at in range(0, len(ids), QUERIES):
             queries = np.arange(at, min(at + QUERIES, len(ids)))
-            one, two = np.nonzero(range_search(vectors, starts, neighbours, medoids, queries, min_cosine))
+            near = range_search(vectors, starts, neighbours, medoids, queries, min_cosine)
+            # Groups that a link joins become one, named by their smallest member.
+            for query, row in zip(queries, near):
+                joined = np.append(root[row], root[query])
+                if (joined != joined[0]).any():
+                    root[np.isin(root, joined)] = joined.min()
+            one, two = np.nonzero(near)
             one = one + at
             one, two = one[one != two], two[one != two]
             earlier = np.zeros(len(one), dtype=bool)
@@ -171,7 +177,6 @@ def _links(min_cosine: float):
                 mine = member[one, k]
                 earlier |= (mine >= 0) & (mine < shard) & (member[two] == mine[:, None]).any(axis=1)
             np.add.at(count, one[~earlier], copies[two[~earlier]])
-            np.minimum.at(root, one, two)
         return pd.DataFrame({"node": ids, "links": count, "root": ids[root]})
 
     return run

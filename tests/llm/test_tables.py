@@ -35,6 +35,15 @@ def test_near_duplicate_vectors(spark):
     assert [found[n].n_links for n in range(401, 406)] == [0] * 5
 
 
+def test_chain_of_vectors_is_one_group(spark):
+    # Neighbours on each arc lie 20 degrees apart; the ids jump along it.
+    turns = [(1, 0), (2, 60), (3, 20), (4, 40), (5, 180), (9, 200), (6, 220), (8, 240), (7, 260)]
+    rows = [(n, [float(np.cos(np.radians(t))), float(np.sin(np.radians(t)))], 1) for n, t in turns]
+    found = {r.vec_id: r for r in embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert [found[n].component_id for n in range(1, 10)] == [1] * 4 + [5] * 5
+    assert sorted(n for n in found if found[n].kept) == [1, 5]
+
+
 def test_fixity_audit(spark):
     # Invented pages; the second copy is damaged on purpose.
     pages = spark.createDataFrame([(n, f"http://a/{n}", "x" * (n * 37 % 5000)) for n in range(900)] + [(900, None, None)], "page_id long, url string, html string")
