@@ -196,7 +196,7 @@ def _nearest_shards(centres: dict, overlap: int):
 
 
 def _recall(distinct: DataFrame, found: DataFrame, min_cosine: float, sample: int) -> float:
-    """Share of all links of about ``sample`` vectors that were found, one per vector pair."""
+    """Share of all links between about ``sample`` vectors and different ones that were found."""
     asked = distinct.join(found, "node").orderBy(F.xxhash64("node")).limit(sample).select("node", "label", "unit", "copies", "links").collect()
     groups: dict = {}
     for row in asked:
@@ -213,7 +213,8 @@ def _recall(distinct: DataFrame, found: DataFrame, min_cosine: float, sample: in
 
     true = distinct.select("label", "unit", "copies").mapInArrow(run, "n long").agg(F.sum("n")).first()[0] or 0
     own = sum(r.copies for r in asked)
-    return sum(r.links for r in asked) / (true - own) if true > own else 1.0
+    # Copies of a vector are linked to each other without a search.
+    return sum(r.links - (r.copies - 1) for r in asked) / (true - own) if true > own else 1.0
 
 
 def near_duplicates(vectors: DataFrame, min_cosine: float = 0.93, shard_size: int = 1500, sample_size: int = 20_000,

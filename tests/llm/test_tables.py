@@ -44,6 +44,14 @@ def test_chain_of_vectors_is_one_group(spark):
     assert sorted(n for n in found if found[n].kept) == [1, 5]
 
 
+def test_recall_leaves_out_copies(spark):
+    # The first vector has 5,000 copies; one of its two links to other vectors is missing.
+    unit = lambda t: np.array([np.cos(t), np.sin(t)]).tobytes()
+    distinct = spark.createDataFrame([(1, 1, unit(0.0), 5000), (2, 1, unit(0.3), 1), (3, 1, unit(-0.3), 1)], "node long, label int, unit binary, copies long")
+    found = spark.createDataFrame([(1, 4999 + 1)], "node long, links long")
+    assert embeddings._recall(distinct, found, 0.93, 500) == 0.5
+
+
 def test_fixity_audit(spark):
     # Invented pages; the second copy is damaged on purpose.
     pages = spark.createDataFrame([(n, f"http://a/{n}", "x" * (n * 37 % 5000)) for n in range(900)] + [(900, None, None)], "page_id long, url string, html string")
