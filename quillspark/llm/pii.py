@@ -130,21 +130,37 @@ class SpanModel:
         return scored.withColumn("score", vector_to_array("probability")[1])
 
 
+def labelled(spans: DataFrame) -> DataFrame:
+    """``spans`` with ``label``: 1.0 for examples of personal data, else 0.0.
+
+    A proposal is one when it covers nearly the same characters (four fifths) as
+    a span that passes a strict check. Such spans are alike in length and start,
+    so they meet in cells as wide as they are long (to a power of two), each of
+    which holds few spans however long the document is.
+    """
+    own = spans.columns[:2]
+    level = F.expr("length(bin(end - start)) - 1")
+    known = spans.filter("valid").select(*own, F.struct("start", "end").alias("span"), level.alias("level")).select(
+        *own, "span", F.explode(F.array(*(F.col("level") + step for step in (-1, 0, 1)))).alias("level")).filter("level >= 0")
+    known = known.withColumn("half", F.expr("shiftleft(1L, level) div 2")).select(*own, "span", "level", F.explode(F.array_distinct(F.array(
+        F.expr("shiftright(span.start - half, level)"), F.expr("shiftright(span.start + half, level)")))).alias("cell"))
+    cells = known.groupBy(*own, "level", "cell").agg(F.collect_set("span").alias("known"))
+    placed = spans.withColumn("level", level).withColumn("cell", F.expr("shiftright(CAST(start AS BIGINT), level)"))
+    alike = F.exists("known", lambda k: F.least(k["end"], F.col("end")) - F.greatest(k["start"], F.col("start"))
+                     >= 0.8 * F.greatest(k["end"] - k["start"], F.col("end") - F.col("start")))
+    return placed.join(cells, [*own, "level", "cell"], "left").select(
+        *spans.columns, (F.col("valid") | F.coalesce(alike, F.lit(False))).cast("double").alias("label"))
+
+
 def train(spans: DataFrame, sample_size: int = 20_000, precision: float = 0.9, trees: int = 10) -> SpanModel | None:
     """Fit trees on about ``sample_size`` proposals, a quarter of them set aside.
 
-    A proposal is an example of personal data when it covers nearly the same
-    characters (four fifths) as a span that passes a strict check. Returns None when the sample holds only
-    one kind of example.
+    Returns None when the sample holds only one kind of example.
     """
     total = spans.count()
     share = F.pmod(F.xxhash64("found", "before"), F.lit(1_000_003)) / 1_000_003
-    sample = spans.filter(share < sample_size / max(total, 1))
-    truth = sample.filter("valid").groupBy(*spans.columns[:2]).agg(F.collect_set(F.struct("start", "end")).alias("known"))
-    labelled = sample.join(truth, spans.columns[:2], "left").withColumn("label", F.coalesce(
-        F.exists("known", lambda k: F.least(k["end"], F.col("end")) - F.greatest(k["start"], F.col("start"))
-                 >= 0.8 * F.greatest(k["end"] - k["start"], F.col("end") - F.col("start"))), F.lit(False)).cast("double"))
-    rows = written(labelled.withColumn("aside", F.pmod(F.xxhash64("before", "found"), F.lit(4)) == 0).drop("known"), "span-sample")
+    sample = labelled(spans).filter(share < sample_size / max(total, 1))
+    rows = written(sample.withColumn("aside", F.pmod(F.xxhash64("before", "found"), F.lit(4)) == 0), "span-sample")
     if rows.filter(~F.col("aside")).select("label").distinct().count() < 2:
         return None
     fitted = GBTClassifier(maxIter=trees, maxDepth=4, seed=7).fit(_with_features(rows.filter(~F.col("aside"))))

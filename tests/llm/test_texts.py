@@ -161,6 +161,22 @@ def test_personal_data(spark):
     assert pii.find_spans(table(spark, texts).limit(0)).count() == 0
 
 
+def test_examples_of_personal_data(spark):
+    # Invented numbers and addresses; every span is compared with all valid ones of its text.
+    dice = random.Random(8)
+    parts = ["+1 (913) 555-3797", "1 (913) 555-3797", "12.5.2021 1000", "a.b@c.de", "x" * 40 + "@y.org", "10.0.0.1", "4539 1488-0343 6467", "word", "+44 20 7946 0" + "-" * 20 + "958"]
+    texts = [" ; ".join(dice.choices(parts, k=12)) for _ in range(40)]
+    spans = pii.propose(table(spark, texts)).cache()
+    known = {}
+    for s in spans.filter("valid").collect():
+        known.setdefault(s.doc_id, set()).add((s.start, s.end))
+    found = pii.labelled(spans).collect()
+    assert len(found) == spans.count()
+    for s in found:
+        assert s.label == any(min(e, s.end) - max(b, s.start) >= 0.8 * max(e - b, s.end - s.start) for b, e in known.get(s.doc_id, ()))
+    assert {s.label for s in found if s.kind == "number" and s.before.endswith("+") and s.found.startswith("1 ")} == {1.0}
+
+
 def test_packing(spark, docs):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
