@@ -12,8 +12,6 @@ Everything runs in Spark expressions and Spark's own tree learner.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -118,18 +116,6 @@ def _with_features(spans: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(frame)
 
 
-@dataclass(frozen=True)
-class SpanModel:
-    """Boosted trees and, per generator, the lowest score that counts."""
-
-    trees: object
-    thresholds: dict[str, float]
-
-    def score(self, spans: DataFrame) -> DataFrame:
-        scored = self.trees.transform(_with_features(spans))
-        return scored.withColumn("score", vector_to_array("probability")[1])
-
-
 def labelled(spans: DataFrame) -> DataFrame:
     """``spans`` with ``label``: 1.0 for examples of personal data, else 0.0.
 
@@ -152,28 +138,40 @@ def labelled(spans: DataFrame) -> DataFrame:
         *spans.columns, (F.col("valid") | F.coalesce(alike, F.lit(False))).cast("double").alias("label"))
 
 
-def train(spans: DataFrame, sample_size: int = 20_000, precision: float = 0.9, trees: int = 10) -> SpanModel | None:
-    """Fit trees on about ``sample_size`` proposals, a quarter of them set aside.
+def judged(spans: DataFrame, sample_size: int = 20_000, precision: float = 0.9, trees: int = 10) -> DataFrame | None:
+    """All ``spans`` with their ``score`` and ``needed``, the lowest score that counts for their kind.
 
-    Returns None when the sample holds only one kind of example.
+    The trees learn from three quarters of about ``sample_size`` proposals, and
+    of up to a twentieth as many of each kind that is rare. All other proposals
+    decide what a kind needs; one that has no others is judged by those learned
+    from. ``needed`` is null for kinds that are never right often enough. Returns
+    None when the sample holds only one kind of example.
     """
-    total = spans.count()
+    counts = {r["kind"]: r["count"] for r in spans.groupBy("kind").count().collect()}
+    wanted = F.lit(0.0)
+    for kind, n in counts.items():
+        wanted = F.when(F.col("kind") == kind, max(sample_size / sum(counts.values()), sample_size / 20 / n)).otherwise(wanted)
     share = F.pmod(F.xxhash64("found", "before"), F.lit(1_000_003)) / 1_000_003
-    sample = labelled(spans).filter(share < sample_size / max(total, 1))
-    rows = written(sample.withColumn("aside", F.pmod(F.xxhash64("before", "found"), F.lit(4)) == 0), "span-sample")
-    if rows.filter(~F.col("aside")).select("label").distinct().count() < 2:
+    examples = labelled(spans).withColumn("learned", (share < wanted) & (F.pmod(F.xxhash64("before", "found"), F.lit(4)) != 0))
+    rows = written(examples.filter("learned"), "span-sample")
+    if rows.select("label").distinct().count() < 2:
         return None
-    fitted = GBTClassifier(maxIter=trees, maxDepth=4, seed=7).fit(_with_features(rows.filter(~F.col("aside"))))
-    bins = SpanModel(fitted, {}).score(rows.filter("aside")).groupBy("kind", F.floor(F.col("score") * 20).alias("bin")).agg(
+    fitted = GBTClassifier(maxIter=trees, maxDepth=4, seed=7).fit(_with_features(rows))
+    scored = written(fitted.transform(_with_features(examples)).select(
+        *spans.columns[:2], "kind", "start", "end", "valid", "label", "learned", vector_to_array("probability")[1].alias("score")), "span-scores")
+    bins = scored.groupBy("kind", "learned", F.floor(F.col("score") * 20).alias("bin")).agg(
         F.sum("label").alias("right"), F.count("*").alias("n")).collect()
-    thresholds = {}
-    for kind in GENERATORS:
+    needed = F.lit(None).cast("double")
+    for kind in counts:
+        of_kind = [b for b in bins if b.kind == kind]
         right = seen = 0.0
-        for row in sorted((b for b in bins if b.kind == kind), key=lambda b: -b.bin):
+        threshold = None
+        for row in sorted([b for b in of_kind if not b.learned] or of_kind, key=lambda b: -b.bin):
             right, seen = right + row.right, seen + row.n
             if right >= precision * seen and row.bin >= 10:
-                thresholds[kind] = row.bin / 20
-    return SpanModel(fitted, thresholds)
+                threshold = row.bin / 20
+        needed = F.when(F.col("kind") == kind, F.lit(threshold)).otherwise(needed)
+    return scored.withColumn("needed", needed)
 
 
 def find_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_size: int = 20_000) -> DataFrame:
@@ -192,14 +190,11 @@ def find_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         rank = F.when(F.col("kind") == kind, F.lit(n)).otherwise(rank)
     span = F.struct(rank.alias("rank"), F.col("start").cast("long").alias("start"), F.col("end").cast("long").alias("end"), "kind", "base")
     found = base.withColumn("base", F.lit(True)).select(id_col, span.alias("span"))
-    model = train(spans, sample_size)
-    if model and model.thresholds:
-        needed = F.lit(2.0)
-        for kind, threshold in model.thresholds.items():
-            needed = F.when(F.col("kind") == kind, F.lit(threshold)).otherwise(needed)
+    scored = judged(spans, sample_size)
+    if scored:
         taken = base.groupBy(id_col, "version").agg(F.collect_list(F.struct("start", "end")).alias("taken"))
-        rest = spans.join(base.select(id_col, "version", "kind", "start"), [id_col, "version", "kind", "start"], "left_anti")
-        added = model.score(rest).filter(F.col("score") >= needed).join(taken, [id_col, "version"], "left").filter(
+        rest = scored.filter(~(F.col("valid") & F.col("kind").isin(*BASE_KINDS)) & (F.col("score") >= F.col("needed")))
+        added = rest.join(taken, [id_col, "version"], "left").filter(
             ~F.coalesce(F.exists("taken", lambda t: (t["start"] < F.col("end")) & (t["end"] > F.col("start"))), F.lit(False)))
         found = found.unionByName(added.withColumn("base", F.lit(False)).select(id_col, span.alias("span")))
     every = docs.select(id_col, F.lit(None).cast(found.schema["span"].dataType).alias("span"))

@@ -177,6 +177,16 @@ def test_examples_of_personal_data(spark):
     assert {s.label for s in found if s.kind == "number" and s.before.endswith("+") and s.found.startswith("1 ")} == {1.0}
 
 
+def test_rare_secrets_are_found(spark):
+    # Invented numbers and keys: four secrets among thousands of numbers.
+    dice = random.Random(9)
+    texts = [" and ".join(f"{dice.randrange(10**4, 10**9)} {dice.randrange(10**4)}" for _ in range(10)) + (" mail a@b.org" if n % 9 == 0 else "") for n in range(400)]
+    for n in (50, 150, 250, 350):
+        texts[n] += " token=" + "".join(dice.choices("abcdefXYZ0123456789", k=40))
+    found = by_id(pii.find_spans(table(spark, texts), sample_size=600))
+    assert [n for n in range(400) if any(s.kind == "secret" for s in found[n].spans)] == [50, 150, 250, 350]
+
+
 def test_packing(spark, docs):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
