@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quillspark.llm import decontaminate, langid, packing, pii, simhash
 from quillspark.llm.queries import tokenizer_file
-from quillspark.llm.storage import written
+from quillspark.llm.storage import numbered, written
 from quillspark.session import prepare_session
 from quillspark.sources.tables import table_path
 
@@ -24,17 +24,21 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep one document of each group of near duplicates: that with the smallest id, if any has one."""
     prepare_session(spark)
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
-    return docs.join(groups.filter("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    groups = simhash.near_duplicates(rows, "_row", shingle_words=3, max_bits=3)
+    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a passage of the benchmark."""
     prepare_session(spark)
-    found = decontaminate.benchmark_overlap(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
-    return docs.join(found.filter("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    found = decontaminate.benchmark_overlap(rows, spark.read.parquet(table_path(sf_dir, "benchmark")), "_row")
+    return rows.join(found.filter("n_hit > 0").select("_row"), "_row", "left_anti").select(docs.columns)
 
 
 def redacted(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

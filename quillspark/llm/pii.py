@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from .storage import written
+from .storage import numbered, written
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 # Each pattern starts where a run of its characters starts (or where the last
@@ -201,13 +201,16 @@ def find_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return every.unionByName(found).groupBy(id_col).agg(F.sort_array(F.collect_set("span")).cast(shape).alias("spans"))
 
 
-def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with every span replaced by its kind in angle brackets.
 
-    Only documents with spans are joined; the others pass as they are.
+    Only rows that may have spans are joined; the others pass as they are. Each
+    row is redacted by its own spans, whether or not it has an id.
     Overlapping spans become one mark, that of the first. Rows keep their columns.
     """
-    spans = written(find_spans(docs, id_col, text_col).filter(F.size("spans") > 0), "redactions")
+    holds = F.coalesce(may_hold_pii(F.col(text_col)), F.lit(False))
+    rows = numbered(docs.filter(holds))
+    spans = written(find_spans(rows, "_row", text_col).filter(F.size("spans") > 0), "redactions")
     in_order = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     # Text before each span that no earlier span reaches, then the mark.
     state = "struct(CAST(0 AS BIGINT) AS upto, CAST(array() AS ARRAY<STRING>) AS parts)"
@@ -216,8 +219,6 @@ def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
         if(s.start >= a.upto, concat(a.parts, array(substring(`{text_col}`, CAST(a.upto + 1 AS INT), CAST(s.start - a.upto AS INT)),
            concat('<', upper(s.kind), '>'))), a.parts) AS parts),
         a -> concat(array_join(a.parts, ''), substring(`{text_col}`, CAST(a.upto + 1 AS INT))))""")
-    marked = spans.select(F.col(id_col).alias("_marked_id"), in_order.alias("marks"))
-    holds = F.coalesce(may_hold_pii(F.col(text_col)), F.lit(False))
-    changed = docs.filter(holds).join(marked, F.col(id_col) == F.col("_marked_id"), "left").withColumn(
+    changed = rows.join(spans.select("_row", in_order.alias("marks")), "_row", "left").withColumn(
         text_col, F.when(F.col("marks").isNull(), F.col(text_col)).otherwise(rewritten))
     return docs.filter(~holds).unionByName(changed.select(*docs.columns))

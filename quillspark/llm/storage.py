@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ..session import work_dir
 
@@ -13,3 +14,8 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame, name: str = "numbered-rows") -> DataFrame:
+    """``df`` with a number of its own for each row in ``_row``, written so that it stays the same."""
+    return written(df.withColumn("_row", F.monotonically_increasing_id()), name)
