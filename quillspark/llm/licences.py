@@ -1,7 +1,7 @@
 """Licence statements in documents, by similarity to known wordings.
 
-A passage (a line, or a paragraph of several lines) is compared with templates
-by the Dice coefficient of their sets of word pairs. Two sets can only reach a
+A passage (a line, a paragraph of several lines, or a run of words as long as a
+template) is compared with templates by the Dice coefficient of their sets of word pairs. Two sets can only reach a
 coefficient if their sizes are close, so a passage meets few templates, and
 none when it lacks the words that every similar text must have.
 """
@@ -33,11 +33,16 @@ TEMPLATES = (
 COMMON = frozenset("a and any are as at be by for from in is it may not of on or that the this to under with you".split())
 
 
-def word_pairs(text: Column) -> Column:
-    """The set of neighbouring words, in lower case and without punctuation."""
+def _pairs_in_order(text: Column) -> Column:
+    """All neighbouring words, in lower case and without punctuation."""
     words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
     pairs = F.zip_with(words, F.slice(words, F.lit(2), F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.array_distinct(F.filter(pairs, lambda p: p.isNotNull()))
+    return F.filter(pairs, lambda p: p.isNotNull())
+
+
+def word_pairs(text: Column) -> Column:
+    """The set of neighbouring words, in lower case and without punctuation."""
+    return F.array_distinct(_pairs_in_order(text))
 
 
 def telling_words(pairs: list[str], min_dice: float) -> set[str]:
@@ -57,6 +62,30 @@ def _mentions(text: Column, words: list[str]) -> Column:
     return F.exists(F.array(F.lower(text)), lambda t: reduce(lambda a, b: a | b, [t.contains(w) for w in words], F.lit(False)))
 
 
+def _dice(pairs: Column, wanted: Column) -> Column:
+    return 2 * F.size(F.array_intersect(pairs, wanted)) / (F.size(pairs) + F.size(wanted))
+
+
+def _runs(texts: DataFrame, known: DataFrame, wordings: list, id_col: str, text_col: str, min_dice: float) -> DataFrame:
+    """``(id_col, pairs)`` of runs as long as a template and similar to it, wherever they start.
+
+    The best run can start at a pair of the template, and the template's pairs
+    must stand close together there. Of runs that overlap, the best is taken.
+    """
+    every = sorted({p for r in wordings for p in r.wanted})
+    where = F.filter(F.transform("pairs", lambda p, i: F.when(p.isin(every), i)), lambda i: i.isNotNull())
+    dense = lambda at: F.filter(at, lambda a, i: F.coalesce(F.get(at, i + F.col("least") - 1) - a < F.col("length"), F.lit(False)))
+    run = lambda a: F.array_distinct(F.slice("pairs", a + 1, F.col("length")))
+    placed = texts.select(id_col, _pairs_in_order(F.col(text_col)).alias("pairs")).withColumn("at", where).filter(
+        F.size("at") >= min(r.least for r in wordings))
+    near = placed.join(F.broadcast(known), F.size(dense(F.col("at"))) > 0).withColumn(
+        "own", F.filter("at", lambda a: F.array_contains("wanted", F.get("pairs", a))))
+    rated = near.withColumn("rated", F.transform(dense(F.col("own")), lambda a: F.struct(a.alias("at"), _dice(run(a), F.col("wanted")).alias("dice"))))
+    beside = lambda r, i: F.coalesce(F.when(F.abs(F.get("rated", i)["at"] - r["at"]) < F.col("length"), F.get("rated", i)["dice"]), F.lit(0.0))
+    best = F.filter("rated", lambda r, i: (r["dice"] >= min_dice) & (r["dice"] > beside(r, i - 1)) & (r["dice"] >= beside(r, i + 1)))
+    return rated.select(id_col, "pairs", "length", F.explode(best).alias("best")).select(id_col, run(F.col("best.at")).alias("pairs"))
+
+
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", templates=TEMPLATES, min_dice: float = 0.8) -> DataFrame:
     """``(id_col, licences, best_licence, best_dice)`` for every id.
 
@@ -66,14 +95,18 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", templa
     give one row. ``templates`` are ``(licence, wording)`` pairs, a short list.
     """
     known = docs.sparkSession.createDataFrame(list(templates), "licence string, wording string").select(
-        "licence", word_pairs(F.col("wording")).alias("wanted")).withColumn("n_wanted", F.size("wanted"))
-    wordings = known.select("wanted").collect()
-    telling = sorted(set().union(*(telling_words(r.wanted, min_dice) for r in wordings)))
+        "licence", word_pairs(F.col("wording")).alias("wanted"), F.size(_pairs_in_order(F.col("wording"))).alias("length"))
     reach = min_dice / (2 - min_dice)
+    # A text must share at least so many pairs to be similar enough.
+    known = known.withColumn("n_wanted", F.size("wanted")).withColumn("least", F.ceil(F.col("n_wanted") * reach - 1e-9).cast("int"))
+    wordings = known.select("wanted", "least").collect()
+    telling = sorted(set().union(*(telling_words(r.wanted, min_dice) for r in wordings)))
     text = F.col(text_col)
     passages = F.concat(F.split(text, "\n"), F.filter(F.split(text, r"\n[\x20\t\r]*\n"), lambda p: p.contains("\n")))
-    near = docs.filter(_mentions(text, telling)).select(F.col(id_col), F.explode(passages).alias("passage")).filter(
+    texts = docs.filter(_mentions(text, telling))
+    near = texts.select(F.col(id_col), F.explode(passages).alias("passage")).filter(
         _mentions(F.col("passage"), telling)).select(id_col, word_pairs(F.col("passage")).alias("pairs"))
+    near = near.unionByName(_runs(texts, known, wordings, id_col, text_col, min_dice))
     size = F.size("pairs")
     hits = near.join(F.broadcast(known), (size >= F.col("n_wanted") * reach) & (size <= F.col("n_wanted") / reach)).withColumn(
         "dice", 2 * F.size(F.array_intersect("pairs", "wanted")) / (size + F.col("n_wanted"))).filter(F.col("dice") >= min_dice)

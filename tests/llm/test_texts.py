@@ -234,3 +234,14 @@ def test_licences(spark):
              licences.TEMPLATES[4][1].replace(", free of", ",\nfree of"), "Licensed under CC BY-NC 4.0.\nLicensed under the Apache License, Version 2.0."]
     found = by_id(licences.scan(table(spark, texts)))
     assert [found[n].licences for n in range(7)] == [["MIT"], ["MIT"], [], [], [], ["MIT"], ["Apache-2.0", "CC-BY-NC-4.0"]]
+
+
+def test_licences_inside_longer_text(spark):
+    permission = next(w for _, w in licences.TEMPLATES if w.startswith("Permission is hereby granted"))
+    words = ("MIT License Copyright 2024 Ada " + permission + " The above copyright notice and this permission notice shall be included in all copies "
+             "or substantial portions of the Software. THE SOFTWARE IS PROVIDED AS IS, WITHOUT WARRANTY OF ANY KIND").split()
+    comments = "\n".join("# " + " ".join(words[n : n + 9]) for n in range(0, len(words), 9))
+    texts = ["Copyright 2024 Ada. Released under the MIT License. See the file for details.", comments, comments + "\nimport os\n" * 50,
+             "The licence of the driver was released under the rule of the house, and the MIT students read it. " * 5]
+    found = by_id(licences.scan(table(spark, texts)))
+    assert [found[n].licences for n in range(4)] == [["MIT"], ["MIT"], ["MIT"], []]
