@@ -13,6 +13,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The BSD licences open alike and differ in the conditions before the disclaimer.
+BSD_OPENING = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+BSD_NOTICES = (
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+BSD_ADVERTISING = "All advertising materials mentioning features or use of this software must display the following acknowledgement: This product includes software developed by the organization."
+BSD_NAMES = "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+BSD_DISCLAIMER = (
+    "This software is provided by the copyright holders and contributors \"as is\" and any express or implied warranties, including, but not limited to, "
+    "the implied warranties of merchantability and fitness for a particular purpose are disclaimed."
+)
 # Common wordings of licence notices, by SPDX identifier.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -25,9 +37,34 @@ TEMPLATES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    ("BSD-3-Clause", BSD_OPENING),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-2.1", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License, or (at your option) any later version."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-ND-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."),
+    ("CC-BY-3.0", "This work is licensed under a Creative Commons Attribution 3.0 Unported License."),
+    ("CC-BY-SA-3.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License."),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
+    ("0BSD", 'Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. The software is provided "as is" and the author disclaims all warranties with regard to this software including all implied warranties of merchantability and fitness.'),
+    ("BSD-2-Clause", BSD_OPENING),
+    ("BSD-4-Clause", BSD_OPENING),
+    ("BSD-2-Clause", " ".join((BSD_OPENING, BSD_NOTICES, BSD_DISCLAIMER))),
+    ("BSD-3-Clause", " ".join((BSD_OPENING, BSD_NOTICES, BSD_NAMES, BSD_DISCLAIMER))),
+    ("BSD-4-Clause", " ".join((BSD_OPENING, BSD_NOTICES, BSD_ADVERTISING, BSD_NAMES, BSD_DISCLAIMER))),
 )
 # Words found in any English text, of little use to tell a licence.
 COMMON = frozenset("a and any are as at be by for from in is it may not of on or that the this to under with you".split())
@@ -67,8 +104,9 @@ def _dice(pairs: Column, wanted: Column) -> Column:
 
 
 def _runs(texts: DataFrame, known: DataFrame, wordings: list, id_col: str, text_col: str, min_dice: float) -> DataFrame:
-    """``(id_col, pairs)`` of runs as long as a template and similar to it, wherever they start.
+    """``(id_col, pairs)`` from where a run starts that is as long as a template and similar to it.
 
+    The pairs go on for the longest template, so that each can be compared in full.
     The best run can start at a pair of the template, and the template's pairs
     must stand close together there. Of runs that overlap, the best is taken.
     """
@@ -83,14 +121,17 @@ def _runs(texts: DataFrame, known: DataFrame, wordings: list, id_col: str, text_
     rated = near.withColumn("rated", F.transform(dense(F.col("own")), lambda a: F.struct(a.alias("at"), _dice(run(a), F.col("wanted")).alias("dice"))))
     beside = lambda r, i: F.coalesce(F.when(F.abs(F.get("rated", i)["at"] - r["at"]) < F.col("length"), F.get("rated", i)["dice"]), F.lit(0.0))
     best = F.filter("rated", lambda r, i: (r["dice"] >= min_dice) & (r["dice"] > beside(r, i - 1)) & (r["dice"] >= beside(r, i + 1)))
-    return rated.select(id_col, "pairs", "length", F.explode(best).alias("best")).select(id_col, run(F.col("best.at")).alias("pairs"))
+    return rated.select(id_col, "pairs", "length", F.explode(best).alias("best")).select(
+        id_col, F.slice("pairs", F.col("best.at") + 1, max(r.length for r in wordings)).alias("pairs"))
 
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", templates=TEMPLATES, min_dice: float = 0.8) -> DataFrame:
     """``(id_col, licences, best_licence, best_dice)`` for every id.
 
-    ``licences`` lists the licences that some passage reaches ``min_dice`` with,
-    sorted; the best is the first by name among equals. Null and empty texts, and
+    ``licences`` lists, sorted, the licence that each passage fits best of those it
+    reaches ``min_dice`` with. A passage that fits several equally well counts for
+    all of them, unless another passage tells which it is. The best is the first
+    by name among equals. Null and empty texts, and
     texts without a licence, have an empty list and nulls. Rows that repeat an id
     give one row. ``templates`` are ``(licence, wording)`` pairs, a short list.
     """
@@ -99,19 +140,27 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", templa
     reach = min_dice / (2 - min_dice)
     # A text must share at least so many pairs to be similar enough.
     known = known.withColumn("n_wanted", F.size("wanted")).withColumn("least", F.ceil(F.col("n_wanted") * reach - 1e-9).cast("int"))
-    wordings = known.select("wanted", "least").collect()
+    wordings = known.select("wanted", "least", "length").collect()
     telling = sorted(set().union(*(telling_words(r.wanted, min_dice) for r in wordings)))
     text = F.col(text_col)
     passages = F.concat(F.split(text, "\n"), F.filter(F.split(text, r"\n[\x20\t\r]*\n"), lambda p: p.contains("\n")))
     texts = docs.filter(_mentions(text, telling))
     near = texts.select(F.col(id_col), F.explode(passages).alias("passage")).filter(
         _mentions(F.col("passage"), telling)).select(id_col, word_pairs(F.col("passage")).alias("pairs"))
-    near = near.unionByName(_runs(texts, known, wordings, id_col, text_col, min_dice))
-    size = F.size("pairs")
+    runs = _runs(texts, known, wordings, id_col, text_col, min_dice).withColumn("run", F.lit(True))
+    near = near.withColumn("run", F.lit(False)).unionByName(runs)
+    passage = F.when(F.col("run"), F.array_distinct(F.slice("pairs", F.lit(1), F.col("length")))).otherwise(F.col("pairs"))
+    size = F.size(passage)
+    shared = F.size(F.array_intersect(passage, F.col("wanted")))
+    # Pairs that only one side has count against a licence, so that a longer match wins.
     hits = near.join(F.broadcast(known), (size >= F.col("n_wanted") * reach) & (size <= F.col("n_wanted") / reach)).withColumn(
-        "dice", 2 * F.size(F.array_intersect("pairs", "wanted")) / (size + F.col("n_wanted"))).filter(F.col("dice") >= min_dice)
-    best = F.struct((-F.col("dice")).alias("dice"), "licence")
-    every = docs.select(id_col, F.lit(None).cast("struct<dice:double,licence:string>").alias("hit"))
-    found = every.unionByName(hits.select(id_col, best.alias("hit"))).groupBy(id_col).agg(
-        F.array_sort(F.collect_set("hit.licence")).alias("licences"), F.min("hit").alias("best"))
-    return found.select(id_col, "licences", F.col("best.licence").alias("best_licence"), (-F.col("best.dice")).alias("best_dice"))
+        "dice", 2 * shared / (size + F.col("n_wanted"))).filter(F.col("dice") >= min_dice).withColumn("weight", 3 * shared - size - F.col("n_wanted"))
+    met = hits.groupBy(id_col, "run", "pairs").agg(F.collect_set(F.struct("weight", (-F.col("dice")).alias("dice"), "licence")).alias("met"))
+    fits = F.transform(F.filter("met", lambda m: m["weight"] == F.array_max("met")["weight"]), lambda m: F.struct(m["dice"].alias("dice"), m["licence"].alias("licence")))
+    every = docs.select(id_col, F.lit(None).cast("array<struct<dice:double,licence:string>>").alias("fits"))
+    found = every.unionByName(met.select(id_col, fits.alias("fits"))).groupBy(id_col).agg(F.collect_set("fits").alias("passages"))
+    names = lambda p: F.array_distinct(p["licence"])
+    clear = F.flatten(F.transform(F.filter("passages", lambda p: F.size(names(p)) == 1), names))
+    kept = F.flatten(F.filter("passages", lambda p: (F.size(names(p)) == 1) | ~F.arrays_overlap(names(p), F.col("clear"))))
+    told = found.withColumn("clear", clear).withColumn("kept", kept).withColumn("best", F.array_min("kept"))
+    return told.select(id_col, F.array_sort(F.array_distinct("kept.licence")).alias("licences"), F.col("best.licence").alias("best_licence"), (-F.col("best.dice")).alias("best_dice"))

@@ -245,3 +245,16 @@ def test_licences_inside_longer_text(spark):
              "The licence of the driver was released under the rule of the house, and the MIT students read it. " * 5]
     found = by_id(licences.scan(table(spark, texts)))
     assert [found[n].licences for n in range(4)] == [["MIT"], ["MIT"], ["MIT"], []]
+
+
+def test_related_licences_are_told_apart(spark):
+    gpl = ("This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+           "the Free Software Foundation; either version 2 of the License, or\n(at your option) any later version.")
+    bsd = [licences.BSD_OPENING, "\n1. " + licences.BSD_NOTICES.replace(". R", ".\n2. R"), "3. " + licences.BSD_NAMES, "\n" + licences.BSD_DISCLAIMER.upper()]
+    texts = [gpl, gpl.replace("version 2", "version 3"), gpl.replace("GNU", "GNU Affero").replace("version 2", "version 3"),
+             "\n".join([*bsd[:2], bsd[3]]), "\n".join(bsd), licences.BSD_OPENING]
+    texts += [wording for _, wording in licences.TEMPLATES]
+    found = by_id(licences.scan(table(spark, texts)))
+    assert [found[n].licences for n in range(6)] == [["GPL-2.0"], ["GPL-3.0"], ["AGPL-3.0"], ["BSD-2-Clause"], ["BSD-3-Clause"], ["BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause"]]
+    for n, (licence, wording) in enumerate(licences.TEMPLATES, 6):
+        assert found[n].licences == [licence] or wording == licences.BSD_OPENING, (licence, found[n].licences)
