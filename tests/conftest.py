@@ -5,16 +5,13 @@ import time
 
 import pytest
 
+from table_folders import data_dir
+
 os.environ["TZ"] = "UTC"
 time.tzset()
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
-def data_dir(scale: str) -> str:
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from quillspark.session import build_session

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import spark_rows
-from conftest import data_dir
+from table_folders import data_dir
 from made_up_site import SITE, listing, profile, save, story
 from quillspark.operators import extract
 from quillspark.plans import capture_layout, ingest_queries

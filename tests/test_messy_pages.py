@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_folders import data_dir
 from quillspark.layout import Layout
 from quillspark.operators.extract import parse_stories
 

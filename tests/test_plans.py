@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from conftest import data_dir
+from table_folders import data_dir
 from quillspark.operators import extract
 from quillspark.plans import capture_reports, extraction, ingest_queries, store_reports
 

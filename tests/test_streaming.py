@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from compare import spark_rows
-from conftest import data_dir
+from table_folders import data_dir
 from quillspark.operators import captures as cap
 from quillspark.sources.tables import load
 from quillspark.streaming.capture_streams import CaptureStreamJobs, story_texts
