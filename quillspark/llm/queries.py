@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..session import table_job
 from ..sources.tables import table_path
-from . import decontaminate, embeddings, langid, licences, packing, pii, simhash, substrings, tokens
+from . import decontaminate, divergence, embeddings, langid, licences, packing, pii, simhash, substrings, tokens, url_rules
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -94,3 +94,36 @@ def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, tables_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """Tokens of every document under a unigram vocabulary."""
     return tokens.count_tokens(_read(spark, tables_dir, "documents"), vocabulary_path or tokenizer_file("piece_bpe_32k.model"))
+
+
+# The rules of this report; a longer list would come from a table.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+URL_VERDICTS_SQL = """
+WITH parts AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '(?s)^.*?://(.*)$', 1) AS rest FROM pages
+), split AS (
+    SELECT page_id, lower(regexp_extract(rest, '^[^/?#]*')) AS host, regexp_extract(rest, '^[^/?#]*([^?#]*)', 1) AS path FROM parts
+), rules(rule_host, rule_path, rule_verdict) AS (
+    VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'), ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
+), fitting AS (
+    SELECT page_id, arg_max(rule_host || rule_path, length(rule_host || rule_path)) AS rule,
+           arg_max(rule_verdict, length(rule_host || rule_path)) AS verdict
+    FROM split JOIN rules ON (host = rule_host OR ends_with(host, '.' || rule_host)) AND starts_with(path, rule_path)
+    GROUP BY page_id
+)
+SELECT page_id, host, path, rule, coalesce(verdict, 'allow') AS verdict FROM split LEFT JOIN fitting USING (page_id)
+"""
+
+
+@table_job
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page may be used, by the rule that fits its URL best."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge(_read(spark, tables_dir, "pages"), rules)
+
+
+@table_job
+def source_divergences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each source's wording differs from other sources in the same language, and by which terms."""
+    return divergence.source_divergences(_read(spark, tables_dir, "documents"), min_docs=3, top=200)
