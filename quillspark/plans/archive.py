@@ -143,7 +143,7 @@ class ArchiveStores:
             return table_path(seeds, name) if seeds else None
 
         self.root = root.rstrip("/")
-        self.live = VersionedTable(spark, f"{self.root}/articles", schemas.ARTICLES, seed("articles"))
+        self.live = VersionedTable(spark, f"{self.root}/articles", schemas.ARTICLES, seed("articles"), key="url")
         self.historic = VersionedTable(
             spark, f"{self.root}/historic_articles", schemas.ARTICLES, seed("historic_articles")
         )

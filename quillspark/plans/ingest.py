@@ -86,11 +86,14 @@ class IngestPlan:
 
     def __init__(self, start_pages: DataFrame, captures: DataFrame, authors: DataFrame | None = None,
                  articles: DataFrame | None = None, historic: DataFrame | None = None,
-                 layout: Layout = DEFAULT_LAYOUT, origin: str = SITE_ORIGIN, materialize: bool = False):
-        """``materialize`` checkpoints each parse pass once (to the shared
+                 layout: Layout = DEFAULT_LAYOUT, origin: str = SITE_ORIGIN, materialize: bool = False,
+                 refresh: bool = False):
+        """``refresh`` tells that the run reads stored authors again too, so that
+        they count as pending or rejected like new ones. ``materialize`` checkpoints each parse pass once (to the shared
         checkpoint folder) so that plans deriving several outputs from it, such
         as the run counts or the batch job, do not parse the pages again."""
         self.materialize = materialize
+        self.refresh = refresh
         self.start_pages = start_pages
         self.captures = captures
         self.authors_store = authors
@@ -274,6 +277,11 @@ class IngestPlan:
             return self.listed
         return new_records(self.listed, self.authors_store.select("url"), "url")
 
+    @property
+    def read_authors(self) -> DataFrame:
+        """Listed authors whose profiles this run reads."""
+        return self.listed if self.refresh else self.unseen_listed
+
     @cached_property
     def new_authors(self) -> DataFrame:
         """Unseen listed authors whose latest capture has html, with profile fields.
@@ -300,7 +308,7 @@ class IngestPlan:
     def pending_authors(self) -> DataFrame:
         """Listings and profiles wanted by this run with no usable capture: (url, kind).
 
-        listing: start URLs no capture has; profile: unseen listed authors
+        listing: start URLs no capture has; profile: listed authors this run reads
         with no capture or a NULL-html latest capture. Exact string comparison.
         """
         listing = (
@@ -308,7 +316,7 @@ class IngestPlan:
             .join(self.latest.select("url"), "url", "left_anti")
             .withColumn("kind", F.lit("listing"))
         )
-        return listing.unionByName(self._missing(self.unseen_listed, self.parsed_profiles, "profile"))
+        return listing.unionByName(self._missing(self.read_authors, self.parsed_profiles, "profile"))
 
     @staticmethod
     def _missing(urls: DataFrame, parsed: DataFrame, kind: str) -> DataFrame:
@@ -330,7 +338,7 @@ class IngestPlan:
 
         * listing pages whose latest capture is not ready, and listing cards
           without a link;
-        * partial authors (unseen, with html) and why they are partial.
+        * partial authors (among those this run reads, with html) and why they are partial.
         """
         lit_pos = F.lit(None).cast("int")
         listing_pages = self.parsed_listings.filter(~F.col("ready")).select(
@@ -343,7 +351,7 @@ class IngestPlan:
         )
         present = self.parsed_profiles.filter("html_present").select("url")
         _, partial = split_rejects(
-            self.unseen_listed.select("url").join(present, "url", "left_semi").join(self.profile_records, "url"),
+            self.read_authors.select("url").join(present, "url", "left_semi").join(self.profile_records, "url"),
             "profile",
         )
         return listing_pages.unionByName(listing_cards).unionByName(partial)
@@ -357,7 +365,7 @@ class IngestPlan:
             F.col("author_url").alias("url"), F.lit("article_card").alias("stage"), "pos",
             F.lit("missing link").alias("error"),
         )
-        stories = self.parsed_stories.filter(~F.col("ready")).select(
+        stories = self.parsed_stories.filter(F.col("html_present") & ~F.col("ready")).select(
             "url", F.lit("story").alias("stage"), lit_pos.alias("pos"),
             F.lit("no story body").alias("error"),
         )

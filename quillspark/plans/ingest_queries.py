@@ -9,6 +9,7 @@ into a store folder seeded from those tables and return what it wrote.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -146,8 +147,8 @@ class IngestStores:
             return table_path(seeds, name) if seeds else None
 
         self.root = root.rstrip("/")
-        self.authors = VersionedTable(spark, f"{self.root}/authors", schemas.AUTHORS, seed("authors"))
-        self.articles = VersionedTable(spark, f"{self.root}/articles", schemas.ARTICLES, seed("articles"))
+        self.authors = VersionedTable(spark, f"{self.root}/authors", schemas.AUTHORS, seed("authors"), key="url")
+        self.articles = VersionedTable(spark, f"{self.root}/articles", schemas.ARTICLES, seed("articles"), key="url")
         self.historic = VersionedTable(
             spark, f"{self.root}/historic_articles", schemas.ARTICLES, seed("historic_articles")
         )
@@ -189,6 +190,8 @@ def run_ingest(spark: SparkSession, start_pages: DataFrame, captures: DataFrame,
     pass is checkpointed once, since the four outputs share them. Authors and
     articles are appended (insert-only); pending and rejects are replaced.
     """
+    for replaced in (stores.pending, stores.rejects):
+        replaced.read()  # what a run at the same time writes later stays
     plan = IngestPlan(
         start_pages,
         captures,
@@ -224,7 +227,8 @@ def ingest_authors(spark: SparkSession, tables_dir: str, store_root: str | None
     stores = IngestStores(spark, store_root or work_dir(spark, "ingest-authors"), seeds=tables_dir)
     stored = stores.authors.read()
     plan = IngestPlan(
-        load(spark, tables_dir, "start_pages"), load(spark, tables_dir, "captures"), authors=stored, materialize=True
+        load(spark, tables_dir, "start_pages"), load(spark, tables_dir, "captures"), authors=stored, materialize=True,
+        refresh=refresh,
     )
     stores.pending.write(plan.pending_authors, cluster_by=("kind", "url"))
     stores.rejects.write(plan.rejected_authors, cluster_by=("stage", "url"))
@@ -267,6 +271,21 @@ def batch_ingest_job(spark: SparkSession, tables_dir: str, store_root: str | Non
     return ingest_tables(spark, tables_dir, store_root).counts()
 
 
+@table_job
+def concurrent_ingest_runs(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Two ingest runs at once, each over half of the start list; the articles both added to the live store."""
+    root = store_root or work_dir(spark, "concurrent-ingest")
+    start, captures = load(spark, tables_dir, "start_pages"), load(spark, tables_dir, "captures")
+
+    def run(half: int) -> IngestRun:
+        stores = IngestStores(spark, root, seeds=tables_dir)
+        return run_ingest(spark, start.filter(F.pmod("line_id", F.lit(2)) == half), captures, stores)
+
+    with ThreadPoolExecutor(2) as runs:
+        list(runs.map(run, range(2)))
+    return IngestStores(spark, root, seeds=tables_dir).articles.added()
+
+
 @table_job
 def ingest_new_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the author side of the ingest; the rows it appended to the author store."""

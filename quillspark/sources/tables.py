@@ -41,11 +41,6 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, table_path(folder, name), TABLE_SCHEMAS[name])
 
 
-def read_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Captured pages (Parquet or JSON lines) with the capture schema."""
-    return spark.read.schema(schemas.CAPTURES).format(fmt).load(path)
-
-
 # First CSV field of a line. A quoted field loses its quotes, a doubled quote
 # stands for one quote, and characters between the closing quote and the next
 # comma are kept; an unquoted field runs to the first comma.
@@ -71,9 +66,3 @@ def read_start_list(start_pages: DataFrame) -> DataFrame:
     return start_pages.filter(F.col("line") != "").select(
         "line_id", first_csv_field("line").alias("url")
     )
-
-
-def read_seed_list(spark: SparkSession, path: str) -> DataFrame:
-    """Start list from a CSV text file: one ``url`` per non-empty line."""
-    lines = spark.read.text(path).withColumnRenamed("value", "line")
-    return read_start_list(lines.withColumn("line_id", F.monotonically_increasing_id())).select("url")

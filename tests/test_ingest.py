@@ -8,7 +8,8 @@ import pytest
 
 from quillspark import schemas
 from quillspark.plans.ingest import IngestPlan, ingest
-from quillspark.plans.ingest_queries import IngestStores, run_ingest
+from quillspark.plans.ingest_queries import IngestStores, concurrent_ingest_runs, run_ingest
+from quillspark.sources.tables import load
 
 SITE = "https://news.example.com"
 T1 = dt.datetime(2019, 1, 15, 10, 0)
@@ -143,3 +144,45 @@ def test_ingest_function_matches_plan(site):
     assert sorted(out) == ["new_articles", "new_authors", "pending", "rejects"]
     assert [r.url for r in out["new_authors"].collect()] == [f"{SITE}/author/ada"]
     assert [r.url for r in out["new_articles"].collect()] == [f"{SITE}/article/2"]
+
+
+def test_no_url_is_both_pending_and_rejected(spark, site):
+    start, captures, authors, articles, historic = site
+    # The story of article 3 and Dan's profile were fetched, but no body was saved.
+    without_body = spark.createDataFrame(
+        [(20, f"{SITE}/article/3", None, T1), (21, f"{SITE}/author/dan", None, T1)], schemas.CAPTURES)
+    plan = IngestPlan(start, captures.unionByName(without_body), authors, articles, historic)
+    assert {(r.kind, r.url) for r in plan.pending.collect()} >= {("story", f"{SITE}/article/3"), ("profile", f"{SITE}/author/dan")}
+    assert plan.rejects.join(plan.pending, "url").count() == 0
+
+
+def test_a_refresh_also_reports_stored_authors(spark, site):
+    start, captures, authors, _, _ = site
+    lost = captures.filter(f"url != '{SITE}/author/carl'")
+    pending = {refresh: {r.url for r in IngestPlan(start, lost, authors, refresh=refresh).pending_authors.collect()} for refresh in (False, True)}
+    assert pending[True] - pending[False] == {f"{SITE}/author/carl"}
+    broken = lost.unionByName(spark.createDataFrame([(30, f"{SITE}/author/carl", "<p>maintenance</p>", T1)], schemas.CAPTURES))
+    rejects = {refresh: {r.url for r in IngestPlan(start, broken, authors, refresh=refresh).rejected_authors.collect()} for refresh in (False, True)}
+    assert rejects[True] - rejects[False] == {f"{SITE}/author/carl"}
+
+
+def test_two_runs_at_once_lose_and_repeat_nothing(spark, sf0001, tmp_path):
+    root = str(tmp_path / "stores")
+    before = IngestStores(spark, root, seeds=sf0001).articles.read()
+    old = {r.id for r in before.collect()}
+    added = concurrent_ingest_runs(spark, sf0001, store_root=root).collect()
+    urls = [r.url for r in added]
+    captures, start = (load(spark, sf0001, name) for name in ("captures", "start_pages"))
+    found = set()
+    for half in range(2):
+        seeds = IngestStores(spark, str(tmp_path / "unused"), seeds=sf0001)
+        plan = IngestPlan(start.filter(f"line_id % 2 = {half}"), captures, articles=before, historic=seeds.historic.read())
+        found |= {tuple(r) for r in plan.new_articles.collect()}
+    assert sorted(urls) == sorted({row[1] for row in found}) and urls
+    assert {tuple(r) for r in added} <= found
+    stores = IngestStores(spark, root, seeds=sf0001)
+    assert {r.id for r in stores.articles.read().collect()} >= old
+    authors = [r.url for r in stores.authors.added().collect()]
+    assert authors and len(authors) == len(set(authors))
+    third = run_ingest(spark, start, captures, stores).counts().first()
+    assert (third.new_authors, third.new_articles) == (0, 0)

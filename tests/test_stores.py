@@ -43,7 +43,7 @@ def test_unpublished_part_is_invisible(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "t"), SCHEMA)
     table.write(spark.createDataFrame([("a", 1)], SCHEMA))
     # A crash after the data files were written but before the version row.
-    version, path = table._write_part(spark.createDataFrame([("b", 2)], SCHEMA), ("url",))
+    path = table._write_part(spark.createDataFrame([("b", 2)], SCHEMA), ("url",))
     assert os.path.isdir(path)
     assert rows(table.read()) == [("a", 1)]
 
@@ -64,11 +64,35 @@ def test_storage_error_is_raised_and_loses_nothing(spark, tmp_path, monkeypatch)
     assert rows(table.read()) == [("a", 1), ("c", 3)]
 
 
-def test_versions_are_numbered(spark, tmp_path):
+def test_overlapping_appends_both_survive(spark, tmp_path):
+    root, seed = str(tmp_path / "t"), str(tmp_path / "seed.parquet")
+    spark.createDataFrame([("a", 1), ("a", 2)], SCHEMA).write.parquet(seed)
+    one, two, third = (VersionedTable(spark, root, SCHEMA, seed, key="url") for _ in range(3))
+    # Both runs read the store before either writes, and both find "c".
+    one.read(), two.read()
+    one.append(spark.createDataFrame([("b", 1), ("c", 1)], SCHEMA))
+    two.append(spark.createDataFrame([("c", 2), ("d", 2)], SCHEMA))
+    assert rows(third.read()) == [("a", 1), ("a", 2), ("b", 1), ("c", 1), ("d", 2)]
+    assert rows(third.added()) == [("b", 1), ("c", 1), ("d", 2)]
+    third.append(spark.createDataFrame([("e", 3)], SCHEMA))
+    assert rows(one.read())[-2:] == [("d", 2), ("e", 3)]
+
+
+def test_an_append_survives_a_replace_computed_before_it(spark, tmp_path):
+    root = str(tmp_path / "t")
+    archive, ingest = (VersionedTable(spark, root, SCHEMA) for _ in range(2))
+    archive.write(spark.createDataFrame([("old", 1), ("kept", 2)], SCHEMA))
+    kept = archive.read().filter("n = 2")
+    ingest.append(spark.createDataFrame([("new", 3)], SCHEMA))
+    archive.write(kept)
+    assert rows(ingest.read()) == [("kept", 2), ("new", 3)]
+
+
+def test_every_replace_counts_once(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "t"), SCHEMA)
     for n in range(3):
         table.write(spark.createDataFrame([("a", n)], SCHEMA))
-    assert table._newest().version.startswith("000000000003-")
+    assert [change.version[:12] for change in table._changes()] == [f"{n:012d}" for n in (1, 2, 3)]
     assert rows(table.read()) == [("a", 2)]
 
 
