@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -102,20 +103,45 @@ def test_benchmark_overlap(spark, docs):
     assert decontaminate.benchmark_overlap(docs, empty).filter("n_hit > 0").count() == 0
 
 
-def test_repeated_substrings(spark, docs):
-    data = [(t or "").encode() for t in made_texts()]
+def without_repeats(data):
+    """What is left of each text, by looking at every string of 200 bytes."""
     seen = {}
     for text in data:
         for s in range(len(text) - 199):
             seen[text[s : s + 200]] = seen.get(text[s : s + 200], 0) + 1
-    found = by_id(substrings.remove_repeated(docs))
-    for n, text in enumerate(data):
+    for text in data:
         gone = np.zeros(len(text) + 2, dtype=bool)
         for s in range(len(text) - 199):
             if seen[text[s : s + 200]] > 1:
                 gone[s + 1 : s + 201] = True
         kept = bytes(b for b, g in zip(text, gone[1:]) if not g)
-        assert found[n][1:] == (len(text), gone.sum(), np.count_nonzero(gone[1:] & ~gone[:-1]), hashlib.sha256(kept).hexdigest())
+        yield len(text), gone.sum(), np.count_nonzero(gone[1:] & ~gone[:-1]), hashlib.sha256(kept).hexdigest()
+
+
+def test_repeated_substrings(spark, docs):
+    found = by_id(substrings.remove_repeated(docs))
+    want = without_repeats([(t or "").encode() for t in made_texts()])
+    assert [found[n][1:] for n in range(len(found))] == list(want)
+
+
+def test_repeated_substrings_in_odd_rows(spark):
+    dice = random.Random(5)
+    noise = lambda size: "".join(dice.choices("abcdefgh ", k=size))
+    shared = noise(260)
+    # Equal ids with other texts, repeated rows, no id, texts that repeat themselves, and one longer than a segment.
+    rows = [(1, noise(300) + shared), (1, shared + noise(300)), (2, noise(400)), (2, None), (3, "same " * 60), (3, "same " * 60), (None, noise(250)),
+            (None, "ab" * 400), (4, "ab" * 150 + noise(50)), (5, "x" * 900 + noise(300) + "x" * 250), (6, noise(600_000) + shared), (7, "y" * 200), (8, "z" * 201)]
+    found = substrings.remove_repeated(spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, row string"))
+    want = [(n, *left) for (n, _), left in zip(rows, without_repeats([(t or "").encode() for _, t in rows]))]
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(want, key=str)
+    assert substrings.remove_repeated(found.selectExpr("doc_id", "kept_sha256 AS text").limit(0)).count() == 0
+
+
+def test_a_long_run_of_one_character_stays_small(spark):
+    rows = [(1, "q" * 10_000_000), (2, "q" * 199)]
+    assert [r.n_removed for r in substrings.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()] == [10_000_000, 0]
+    found = [b.num_rows for b in substrings._block_rows(200)(iter([pa.record_batch({"text": ["q" * 3_000_000], "row": [1], "text_hash": [1]})]))]
+    assert len(found) <= 6 and sum(found) <= 20
 
 
 def test_languages(spark):
