@@ -15,6 +15,7 @@ out by Spark for every piece.
 from __future__ import annotations
 
 import base64
+import functools
 import json
 import os
 import zlib
@@ -26,6 +27,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
+from tokenizers import Tokenizer
 
 from .storage import written
 
@@ -46,6 +48,18 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     return _loaded[path]
 
 
+_whole_text_tokenizer = functools.cache(Tokenizer.from_file)
+
+
+def token_ids(path: str, text: str) -> np.ndarray:
+    """The text's ids. The fast library gives up on about a million blanks in a row;
+    such a text goes to the tokenizers library, which reads the same file."""
+    try:
+        return load_tokenizer(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(_whole_text_tokenizer(path).encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:
     """``(start, length)`` of a document's pieces; only the first may be short."""
     first = (length - 1) % capacity + 1
@@ -54,11 +68,10 @@ def cut(length: int, capacity: int) -> list[tuple[int, int]]:
 
 def _tokenized(path: str, capacity: int, end_id: int, id_col: str):
     def run(batches):
-        tokenizer = load_tokenizer(path)
         for batch in batches:
             rows = []
             for n, text in enumerate(batch.column(1).to_pylist()):
-                ids = np.append(tokenizer.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(token_ids(path, text or ""), end_id).astype("<u4")
                 rows += [(n, i, s, size, zlib.crc32(ids[s : s + size].tobytes())) for i, (s, size) in enumerate(cut(len(ids), capacity))]
             table = np.array(rows, dtype=np.int64).reshape(-1, 5)
             yield pa.record_batch(
