@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
+from .storage import written
+
 GRAM = 3
 UNKNOWN = "und"
 _letters: np.ndarray | None = None
@@ -99,17 +101,18 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", d
           grams_per_language: int = 4000) -> LanguageFilter:
     """Learn the languages of ``labelled``.
 
-    About ``docs_per_language`` texts of each language are read, chosen by a hash
-    of the text, and the ``grams_per_language`` most frequent n-grams are kept of
-    those that are not far more common in another language.
-    Rows with a null text or language are ignored.
+    ``docs_per_language`` different texts of each language are read (all, if there
+    are fewer), those with the smallest hashes. The ``grams_per_language`` most
+    frequent n-grams are kept of those that are not far more common in another
+    language. Rows with a null text or language are ignored, and copies of a text
+    count once.
     """
-    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
-    sizes = rows.groupBy("lang").count()
-    chosen = rows.join(F.broadcast(sizes), "lang").filter(
-        F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003 < F.lit(docs_per_language) / F.col("count"))
-    counts = chosen.select("lang", "text").mapInArrow(_count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(
-        F.sum("n").alias("n"))
+    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna().withColumn("text_hash", F.xxhash64("text"))
+    place = F.row_number().over(W.partitionBy("lang").orderBy("text_hash"))
+    # Written, so that Spark knows how small it is before it plans the join.
+    chosen = written(rows.select("lang", "text_hash").distinct().withColumn("place", place).filter(F.col("place") <= docs_per_language).drop("place"), "language-texts")
+    texts = rows.join(chosen, ["lang", "text_hash"], "left_semi").groupBy("lang", "text_hash").agg(F.first("text").alias("text"))
+    counts = texts.select("lang", "text").mapInArrow(_count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     # An n-gram belongs to a language only where it is about as common as anywhere.
     rates = counts.withColumn("rate", F.col("n") / F.sum("n").over(W.partitionBy("lang")))
     typical = rates.withColumn("highest", F.max("rate").over(W.partitionBy("gram"))).filter("rate >= 0.3 * highest")

@@ -159,6 +159,15 @@ def test_languages(spark):
     assert {r.lang_pred for r in langid.identify(odd, nothing).collect()} == {"und"}
 
 
+def test_every_language_is_learned_however_often_texts_repeat(spark):
+    # Five invented languages, each with thousands of copies of one text.
+    words = {"l1": "kalomi nelo", "l2": "schung beritz", "l3": "eauoui queais", "l4": "ptyx wrgh", "l5": "zzaa vvoo"}
+    rows = [(text, lang) for lang, text in words.items()] * 5000
+    model = langid.train(spark.createDataFrame(rows, "text string, lang string"), docs_per_language=100)
+    assert model.languages == tuple(words)
+    assert {lang: model.predict(text, model.chance())[0] for lang, text in words.items()} == {lang: lang for lang in words}
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
     "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
@@ -230,6 +239,13 @@ def test_packing(spark, docs):
     assert max(places.values()) <= 256 and len(places) <= sum(r.length for r in rows) / 256 * 1.05 + 1
 
 
+def test_ids_of_very_long_runs_of_blanks():
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = "a" + " " * 2_000_000 + "b <|endoftext|>"
+    assert packing.token_ids(path, text).tolist() == tokenizers.Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def test_matching_is_best_fit():
     dice = random.Random(3)
     sizes = sorted((dice.randrange(1, 65) for _ in range(400)), reverse=True)
