@@ -123,3 +123,51 @@ def derive_article_dates(df: DataFrame, label: str = "update_date", seen_on: str
             "published_on": published_on(label, seen_on, as_of),
         }
     )
+
+
+MONTH = rf"({MONTHS}|sept)\.? ([0-9]{{1,2}})"
+FULL_LABEL = rf"(?i)^{MONTH}, ([0-9]{{4}})$"
+WEEKDAY_LABEL = rf"(?i)^({WEEKDAYS}), {MONTH}(?:,? [0-9]{{1,2}}:[0-9]{{2}}(?: ?[ap]m)?)?$"
+
+
+def _month_and_day(label: Column, pattern: str, group: int) -> tuple[Column, Column]:
+    """Month and day of a matching label; 0 and 0 when a leap year has no such day, or nothing matches."""
+    name = F.lower(F.substring(F.regexp_extract(label, pattern, group), 1, 3))
+    month = F.when(name != "", (F.instr(F.lit(MONTHS.replace("|", "")), name) + 2) / 3).otherwise(0).cast("int")
+    day = F.coalesce(F.regexp_extract(label, pattern, group + 1).try_cast("int"), F.lit(0))
+    longest = F.get(F.array(*[F.lit(n) for n in [0, *LEAP_YEAR_MONTH_DAYS]]), month)
+    exists = (day >= 1) & (day <= longest)
+    return F.when(exists, month).otherwise(0), F.when(exists, day).otherwise(0)
+
+
+def _date_in(year: Column, month: Column, day: Column) -> Column:
+    """The date, or NULL where that year has no such day."""
+    real = (month > 0) & (year > 0) & ((month != 2) | (day != 29) | _is_leap(year))
+    return F.when(real, F.make_date(F.when(real, year).otherwise(2000), F.when(real, month).otherwise(1), F.when(real, day).otherwise(1)))
+
+
+def full_label_date(label) -> Column:
+    """The date of a cleaned label with a year, such as ``Dec. 20, 2018``, else NULL."""
+    month, day = _month_and_day(_col(label), FULL_LABEL, 1)
+    return _date_in(F.coalesce(F.regexp_extract(_col(label), FULL_LABEL, 3).try_cast("int"), F.lit(0)), month, day)
+
+
+def weekday_label_date(label, seen_on) -> Column:
+    """The latest date up to ``seen_on + 1`` on which a cleaned label's weekday, month and day all fit.
+
+    The label looks like ``Thu, Dec. 20``, perhaps with a time behind it. A
+    weekday returns to a date within 12 years, to 29 February within 40.
+    """
+    label, latest = _col(label), F.date_add(_col(seen_on), 1)
+    month, day = _month_and_day(label, WEEKDAY_LABEL, 2)
+    # Sunday is day 1 of Spark's week.
+    weekday = (F.instr(F.lit("sunmontuewedthufrisat"), F.lower(F.regexp_extract(label, WEEKDAY_LABEL, 1))) + 2) / 3
+    back = F.when((month == 2) & (day == 29), 40).when(month > 0, 12).otherwise(0)
+    dates = F.transform(F.sequence(F.lit(0), back), lambda years: _date_in(F.year(latest) - years, month, day))
+    return F.array_max(F.filter(dates, lambda date: (date <= latest) & (F.dayofweek(date) == weekday)))
+
+
+def relative_label_date(label, seen_on) -> Column:
+    """The day that ``Today`` or ``Yesterday`` meant on ``seen_on``, else NULL."""
+    word = F.lower(_col(label))
+    return F.when(word == "today", _col(seen_on)).when(word == "yesterday", F.date_sub(_col(seen_on), 1))
