@@ -25,3 +25,8 @@ def clean_text(c) -> Column:
 def normalize_text(df: DataFrame, columns) -> DataFrame:
     """Clean the given string columns of ``df`` in place."""
     return df.withColumns({c: clean_text(c) for c in columns})
+
+
+def value_digest(c) -> Column:
+    """Digest of the cleaned text, to compare long values without moving them."""
+    return F.md5(clean_text(c).cast("binary"))

@@ -20,14 +20,17 @@ is answered without building a tree, which skips most of the Python work on
 from __future__ import annotations
 
 import functools
+import hashlib
+import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.text import DIRTY_RUN
 from ..layout import DEFAULT_LAYOUT, Layout
-from .html_dom import parse_html
+from .html_dom import RAW_TEXT_ELEMENTS, parse_html
 
 S = T.StringType()
 B = T.BooleanType()
@@ -105,6 +108,10 @@ EVERY_KIND = T.StructType(
     ]
 )
 
+# Where a page shows what: each element's path with digests of its cleaned text.
+PAGE_VALUE = T.StructType([T.StructField("path", S), T.StructField("is_picture", B), T.StructField("digest", S)])
+PAGE_VALUES = T.StructType([T.StructField("url", S), T.StructField("shown", T.ArrayType(PAGE_VALUE))])
+
 # Rows parsed per output batch; bounds the memory a task holds at once.
 CHUNK_ROWS = 256
 
@@ -274,6 +281,51 @@ def read_every_kind(html, layout: Layout = DEFAULT_LAYOUT) -> dict:
     }
 
 
+def elements_with_text(root):
+    """``(element, path, text)`` of every element below ``root``.
+
+    A path names the tag and its classes; an element without classes is found
+    by its parent's path. All texts are cut from one string, so deep pages cost no
+    more to read than flat ones.
+    """
+    found, parts, size = [], [], 0
+    stack = [(child, "") for child in reversed(root.children)]
+    while stack:
+        node, above = stack.pop()
+        if isinstance(node, int):  # the end of the element found at this place
+            found[node][3] = size
+        elif isinstance(node, str):
+            parts.append(node)
+            size += len(node)
+        else:
+            path = ".".join([node.tag, *sorted(node.classes)]) if node.classes else f"{above} {node.tag}".lstrip()
+            found.append([node, path, size, size])
+            if node.tag not in RAW_TEXT_ELEMENTS:
+                stack.append((len(found) - 1, path))
+                stack.extend((child, path) for child in reversed(node.children))
+    text = "".join(parts)
+    return [(node, path, text[start:end]) for node, path, start, end in found]
+
+
+def value_digest(text: str) -> str:
+    """Digest of a cleaned text, equal to that of ``functions.text.value_digest``."""
+    return hashlib.md5(re.sub(DIRTY_RUN, " ", text).strip(" ").encode("utf-8", "replace")).hexdigest()
+
+
+def read_page_values(html, layout: Layout = DEFAULT_LAYOUT) -> list[dict]:
+    """What each path of a page shows: texts, parts after a last colon, and pictures.
+
+    Every path occurs at least once, if only without a digest.
+    """
+    shown = set()
+    for node, path, text in elements_with_text(parse_html(html or "")):
+        shown.add((path, False, None))
+        shown |= {(path, False, value_digest(part)) for part in {text, text.rsplit(":", 1)[-1]} if part}
+        if node.get(layout.picture_attr):
+            shown.add((path, True, value_digest(node.get(layout.picture_attr))))
+    return [dict(zip(("path", "is_picture", "digest"), value)) for value in shown]
+
+
 def page_is_ready(html, marker_class) -> bool:
     """True when an element (of any tag) carries the marker class token."""
     if not html or not marker_class or marker_class not in html:
@@ -425,6 +477,30 @@ def parse_every_kind(pages: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataF
     return _pages(pages).mapInArrow(run, EVERY_KIND)
 
 
+def parse_page_values(pages: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """One row per page: its ``url`` and what its elements show, see ``read_page_values``."""
+    arrow = _arrow_schema(PAGE_VALUES)
+
+    def run(batches):
+        for chunk in _chunks(batches):
+            shown = [read_page_values(h, layout) for h in chunk.column("html").to_pylist()]
+            yield pa.RecordBatch.from_arrays([_keep(chunk, arrow, "url"), pa.array(shown, arrow.field("shown").type)], schema=arrow)
+
+    return _pages(pages).mapInArrow(run, PAGE_VALUES)
+
+
+def parse_headings(pages: DataFrame) -> DataFrame:
+    """``(page_id, heading)``: the text of each page's first ``h1``, NULL without one."""
+    _ship_helpers()
+
+    def run(batches):
+        for chunk in _chunks(batches):
+            found = [parse_html(h).find("h1") if h and "<h1" in h.lower() else None for h in chunk.column("html").to_pylist()]
+            yield pa.record_batch([chunk.column("page_id"), pa.array([None if h is None else h.text() for h in found], pa.string())], names=["page_id", "heading"])
+
+    return pages.select("page_id", "html").mapInArrow(run, "page_id long, heading string")
+
+
 PARSERS = {"listing": parse_listings, "profile": parse_profiles, "story": parse_stories}
 
 

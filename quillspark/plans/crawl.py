@@ -1,7 +1,7 @@
 """Crawl graph reports: link depth from the start list, unreachable captures.
 
-The link graph comes from the latest capture of every listing and profile
-page, parsed once: a ready listing links to its completed author links, a
+The link graph comes from the latest capture of every page that holds a listing
+or profile, parsed once: a ready listing links to its completed author links, a
 ready profile to the completed links of its titled cards. Depths are then a
 breadth-first search written as joins: each round joins the frontier with the
 edge table and anti-joins the URLs already reached, until a round adds
@@ -25,25 +25,20 @@ from ..sources.tables import load, read_start_list
 
 
 def link_edges(captures: DataFrame, layout: Layout = DEFAULT_LAYOUT, origin: str = SITE_ORIGIN) -> DataFrame:
-    """Distinct ``(src, dst)`` links of the latest ready listing and profile pages."""
-    latest = cap.latest_capture_keys(captures)
-    is_listing = F.col("url").contains("/leaders/")
-    is_profile = ~F.col("url").contains("/leaders/") & F.col("url").contains("/author/")
-    listings = extract.parse_listings(cap.latest_pages(captures, latest, url_filter=is_listing), layout)
-    listing_edges = (
-        listings.filter("ready")
-        .select(F.col("url").alias("src"), F.explode("cards").alias("c"))
-        .select("src", complete_link(origin, "c.href").alias("dst"))
-        .filter(is_author_link("dst"))
-    )
-    profiles = extract.parse_profiles(cap.latest_pages(captures, latest, url_filter=is_profile), layout)
-    profile_edges = (
-        profiles.filter("ready")
-        .select(F.col("url").alias("src"), F.explode("cards").alias("c"))
-        .filter(F.col("c.has_title") & F.col("c.href").isNotNull())
-        .select("src", complete_link(origin, "c.href").alias("dst"))
-    )
-    return listing_edges.unionByName(profile_edges).distinct()
+    """Distinct ``(src, dst)`` links of the latest ready listing and profile pages.
+
+    What a page holds decides its kind, not its URL: every page with a marker
+    class is read once for both. Bodies without one never leave the scan.
+    """
+    markers = F.col("html").contains(layout.listing_ready[1]) | F.col("html").contains(layout.profile_ready[1])
+    pages = cap.latest_pages(captures.filter(markers), cap.latest_capture_keys(captures))
+    authors = F.when(F.col("listing.ready"), F.transform("listing.cards", lambda c: F.struct(c["href"].alias("href"), F.lit(True).alias("only_authors"))))
+    titled = F.filter("profile.cards", lambda c: c["has_title"])
+    articles = F.when(F.col("profile.ready"), F.transform(titled, lambda c: F.struct(c["href"].alias("href"), F.lit(False).alias("only_authors"))))
+    links = F.flatten(F.array_compact(F.array(authors, articles)))
+    found = extract.parse_every_kind(pages, layout).select(F.col("url").alias("src"), F.inline(links)).filter("href IS NOT NULL")
+    resolved = found.select("src", complete_link(origin, "href").alias("dst"), "only_authors")
+    return resolved.filter(~F.col("only_authors") | is_author_link("dst")).select("src", "dst").distinct()
 
 
 def crawl_depth_from(start_urls: DataFrame, edges: DataFrame, captures: DataFrame,
