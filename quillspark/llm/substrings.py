@@ -93,7 +93,9 @@ def _bytes(text: str | None) -> np.ndarray:
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``(id_col, text, row, text_hash)``. The last two name a text: rows that share both are alike, and so is what they lose."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    return docs.select(id_col, text.alias("text"), F.xxhash64(id_col).alias("row"), F.xxhash64(text).alias("text_hash"))
+    whole_number = docs.schema[id_col].dataType.simpleString() in ("bigint", "int")
+    row = F.coalesce(F.col(id_col).cast("long"), F.lit(0)) if whole_number else F.xxhash64(id_col)
+    return docs.select(id_col, text.alias("text"), row.alias("row"), F.shiftrightunsigned(F.xxhash64(text), 33).alias("text_hash"))
 
 
 def _packed_texts(texts: DataFrame) -> DataFrame:
@@ -118,7 +120,8 @@ def _batch(columns, names: list[str]) -> pa.RecordBatch:
 
 
 def _combined(found: list[np.ndarray], length: int) -> pa.RecordBatch:
-    """One row for equal blocks, with the stretches ``(row, text_hash, start, end)`` that they cover in ``places``."""
+    """One row for equal blocks, with the stretches that they cover in ``places``:
+    ``row``, ``start``, and ``text_hash`` (31 bits) and size (32 bits) in one number."""
     name, content, start, width, row, text_hash, text = np.concatenate(found, axis=1)
     order = np.lexsort((content, name))
     name, content, start, width, row, text_hash, text = (c[order] for c in (name, content, start, width, row, text_hash, text))
@@ -126,9 +129,10 @@ def _combined(found: list[np.ndarray], length: int) -> pa.RecordBatch:
     other = np.r_[True, (name[1:] != name[:-1]) | (content[1:] != content[:-1])]
     # Blocks of one text that overlap are one stretch.
     apart = np.flatnonzero(other | np.r_[True, (text[1:] != text[:-1]) | (start[1:] > end[:-1])])
-    places = np.stack([row[apart], text_hash[apart], start[apart], end[np.r_[apart[1:], len(end)] - 1]], axis=1)
+    size = end[np.r_[apart[1:], len(end)] - 1] - start[apart]
+    places = np.stack([row[apart], start[apart], text_hash[apart] << 32 | size], axis=1)
     first = np.flatnonzero(other)
-    ends = (np.searchsorted(apart, np.r_[first, len(name)]) * places.itemsize * 4).astype(np.int32)
+    ends = (np.searchsorted(apart, np.r_[first, len(name)]) * places.itemsize * 3).astype(np.int32)
     packed = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(places.tobytes())])
     return pa.record_batch([pa.array(c[first]) for c in (name, content, width)] + [packed], names=["name", "content", "width", "places"])
 
@@ -189,8 +193,8 @@ def _judge_blocks(length: int):
 
     def run(batches):
         for (name, _, width, places), before, after in beside(batches, 2):
-            count = np.fromiter(map(len, places), dtype=np.int64, count=len(places)) // 32
-            size = np.fromiter((int.from_bytes(p[24:32], "little") - int.from_bytes(p[16:24], "little") for p in places), dtype=np.int64, count=len(places))
+            count = np.fromiter(map(len, places), dtype=np.int64, count=len(places)) // 24
+            size = np.fromiter((int.from_bytes(p[16:20], "little") for p in places), dtype=np.int64, count=len(places))
             whole = before[1] | after[1] | (count > 1) | (size > width + length - 1)
             apart = (before[0] & ~before[1]) | (after[0] & ~after[1])
             kept = np.flatnonzero(whole | apart)
@@ -198,11 +202,13 @@ def _judge_blocks(length: int):
                 continue
             for few in np.split(kept, np.flatnonzero(np.diff(np.cumsum(count[kept]) // HELD)) + 1):
                 number = count[few]
-                row, text_hash, start, end = np.frombuffer(b"".join(places[few]), dtype=np.int64).reshape(-1, 4).T
+                row, start, last = np.frombuffer(b"".join(places[few]), dtype=np.int64).reshape(-1, 3).T
                 first = np.zeros(len(row), dtype=bool)
                 first[np.cumsum(number) - number] = True
-                columns = [np.repeat(c[few], number) for c in (name, width, whole, apart)]
-                yield _batch([row, text_hash, start, end, *columns[:3], columns[3] & first],
+                whole_too, taken = np.repeat(whole[few], number), np.repeat(apart[few], number) & first
+                # Only blocks to take apart need the rest; zeros take no room.
+                columns = [np.where(taken, np.repeat(c[few], number), 0) for c in (name, width)]
+                yield _batch([row, last >> 32, start, start + (last & 0xFFFFFFFF), *columns, whole_too, taken],
                              ["row", "text_hash", "start", "end", "name", "width", "whole", "apart"])
 
     return run
@@ -279,8 +285,8 @@ def repeated_spans(texts: DataFrame, length: int = 200) -> DataFrame:
     # Rows that share a key are alike, but each of them counts.
     strings = _packed_texts(long_texts).join(apart, TEXT_KEY).select("packed", *TEXT_KEY, "blocks").mapInArrow(
         _string_rows(length), "name long, string long, row long, text_hash long, start long")
-    # An anchor may be very common, so its strings are dealt out by their own hash.
-    again = strings.repartition("string").sortWithinPartitions("string", "name").select("string", "name", *TEXT_KEY, "start").mapInArrow(
+    # An anchor may be very common, so its strings are dealt out by their own hash too.
+    again = strings.repartition("name", F.col("string").bitwiseAND(F.lit(15))).sortWithinPartitions("string", "name").select("string", "name", *TEXT_KEY, "start").mapInArrow(
         _judge_strings, "row long, text_hash long, start long")
     # Two stretches that start close together cover all that lies between them.
     near = [*TEXT_KEY, F.floor(F.col("start") / F.lit(length // 2 + 1)).alias("part")]
