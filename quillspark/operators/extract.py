@@ -349,7 +349,7 @@ def _chunks(batches):
             yield batch.slice(start, CHUNK_ROWS)
 
 
-def _ship_helpers() -> None:
+def ship_helpers() -> None:
     """Pickle this package's helpers by value into each task.
 
     The parse functions then travel with the task itself, so executors need
@@ -372,7 +372,7 @@ def _arrow_schema(struct):
 def _pages(df: DataFrame) -> DataFrame:
     """The columns a parse needs. Pages are parsed where they are read, so their
     bodies are never shuffled; smaller scan tasks spread the work further."""
-    _ship_helpers()
+    ship_helpers()
     return df.select(
         "url", "page_id", "fetched_at", F.col("html").isNotNull().alias("html_present"), "html"
     )
@@ -491,7 +491,7 @@ def parse_page_values(pages: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> Data
 
 def parse_headings(pages: DataFrame) -> DataFrame:
     """``(page_id, heading)``: the text of each page's first ``h1``, NULL without one."""
-    _ship_helpers()
+    ship_helpers()
 
     def run(batches):
         for chunk in _chunks(batches):
@@ -534,7 +534,7 @@ def mark_ready(pages: DataFrame, marker_column: str = "marker") -> DataFrame:
     ``marker_column`` names a string column with the class to look for (NULL
     means the page kind has no marker and is never ready).
     """
-    _ship_helpers()
+    ship_helpers()
     arrow = _arrow_schema(READY_PARSED)
 
     def run(batches):

@@ -77,6 +77,28 @@ def split_profile_labels(profiles: DataFrame) -> DataFrame:
     )
 
 
+def profile_records(parsed: DataFrame) -> DataFrame:
+    """Parsed profiles with their fields in store form.
+
+    Fields after the first missing item stay NULL: a company field that
+    was never reached gives NULL, not the expanded layout's ``''``.
+    """
+    reached_company = F.col("ready") & F.when(
+        F.col("expanded"), F.col("bio_text").isNotNull()
+    ).otherwise(F.col("since_text").isNotNull())
+    return split_profile_labels(parsed).select(
+        "url",
+        "page_id",
+        "ready",
+        "error",
+        "followers",
+        "picture",
+        "since",
+        clean_text("bio_text").alias("description"),
+        F.when(reached_company, F.col("firm_name")).alias("firm_name"),
+    )
+
+
 class IngestPlan:
     """Lazily built DataFrames of one ingest run over fixed inputs.
 
@@ -229,26 +251,8 @@ class IngestPlan:
 
     @cached_property
     def profile_records(self) -> DataFrame:
-        """Profile fields of every parsed profile, in store form.
-
-        Fields after the first missing item stay NULL: a company field that
-        was never reached gives NULL, not the expanded layout's ``''``.
-        """
-        p = split_profile_labels(self.parsed_profiles)
-        reached_company = F.col("ready") & F.when(
-            F.col("expanded"), F.col("bio_text").isNotNull()
-        ).otherwise(F.col("since_text").isNotNull())
-        return p.select(
-            "url",
-            "page_id",
-            "ready",
-            "error",
-            "followers",
-            "picture",
-            "since",
-            clean_text("bio_text").alias("description"),
-            F.when(reached_company, F.col("firm_name")).alias("firm_name"),
-        )
+        """Profile fields of every parsed profile, in store form."""
+        return profile_records(self.parsed_profiles)
 
     @cached_property
     def listed_enriched(self) -> DataFrame:

@@ -11,20 +11,19 @@ Every write is named after its batch and published once. A batch replayed after
 a stop finds what it already wrote and computes only the rest, so a stream
 stopped at any point stores what an uninterrupted one does.
 
-``deliver`` writes a share of an existing capture table as the next arrival, to
-backfill or rehearse the stream from a table.
+This ingest also keeps the pending URLs and the rejects of all captures so far, for
+which it reads narrow columns of every parsed page again. ``keyed_ingest`` stores
+the same authors and articles at a cost that follows the arrivals alone.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .. import schemas
 from ..layout import DEFAULT_LAYOUT, Layout
 from ..operators import extract
 from ..operators.records import row_counts
@@ -37,17 +36,6 @@ from .capture_streams import capture_stream, captures_glob
 
 ARRIVAL = T.StructField("arrival", T.IntegerType())
 PARSED_PAGES = T.StructType([*extract.EVERY_KIND.fields, ARRIVAL])
-STORY_SOURCES = T.StructType([T.StructField("url", T.StringType()), ARRIVAL, T.StructField("story_page_id", T.LongType())])
-
-
-class StopAfterBatches(Exception):
-    """Raised inside a batch to end a run early, as an outage would."""
-
-
-def deliver(captures: DataFrame, folder: str, arrival: int, arrivals: int) -> None:
-    """Write the rows of share ``arrival`` (from 1) of ``arrivals``, dealt by page_id, into ``folder``."""
-    share = captures.filter(F.pmod("page_id", F.lit(arrivals)) == arrival - 1)
-    share.write.parquet(f"{folder}/arrival-{arrival:05d}")
 
 
 def batch_name(arrival: int) -> str:
@@ -96,7 +84,6 @@ class StreamingIngest:
         self.layout = layout
         self.stores = IngestStores(spark, f"{self.root}/stores", seeds=seeds)
         self.pages = VersionedTable(spark, f"{self.root}/pages", PARSED_PAGES)
-        self.story_sources = VersionedTable(spark, f"{self.root}/story_sources", STORY_SOURCES)
 
     def _parse(self, batch: DataFrame, arrival: int) -> None:
         """Parse the pages of a batch that never arrived before, and store what was read.
@@ -123,44 +110,18 @@ class StreamingIngest:
         if self.fixed_stores:
             self.stores.pending.write(plan.pending, cluster_by=("kind", "url"), once=once)
             return
-        stories = plan.parsed_stories.filter("ready").select(
-            "url", F.lit(arrival).alias("arrival"), F.col("page_id").alias("story_page_id")
-        )
-        self.story_sources.append(stories, once=once)
         store_run(plan, self.stores, once=once)
 
-    def run(self, stop_after_batches: int | None = None) -> bool:
-        """Process what has arrived; True when the input was drained.
-
-        ``stop_after_batches`` ends the run (without committing) after that many
-        batches, so the next ``run`` replays and continues from the checkpoint.
-        """
-        done = {"n": 0}
-
-        def each(batch: DataFrame, batch_id: int) -> None:
-            self._process(batch, batch_id + 1)
-            done["n"] += 1
-            if stop_after_batches is not None and done["n"] >= stop_after_batches:
-                raise StopAfterBatches(f"stopped after {done['n']} batches")
-
+    def run(self) -> None:
+        """Process what has arrived."""
         query = (
             capture_stream(self.spark, self.source, self.max_files)
-            .writeStream.foreachBatch(each)
+            .writeStream.foreachBatch(lambda batch, batch_id: self._process(batch, batch_id + 1))
             .option("checkpointLocation", f"{self.root}/_checkpoint")
             .trigger(availableNow=True)
             .start()
         )
-        try:
-            query.awaitTermination()
-        except StreamingQueryException as err:
-            if "StopAfterBatches" not in str(err) and "stopped after" not in str(err):
-                raise
-            return False
-        return True
-
-    def stored_articles(self) -> DataFrame:
-        """Articles this stream stored, each with its arrival and the page its text came from."""
-        return self.stores.articles.added().join(self.story_sources.read(), "url")
+        query.awaitTermination()
 
     def added(self) -> DataFrame:
         """One row: rows this stream added to each store, pending and rejects."""
@@ -194,56 +155,3 @@ def stream_pending_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     job.run()
     return job.stores.pending.read()
-
-
-@table_job
-def parse_once_per_stream(spark: SparkSession, tables_dir: str, arrivals: int = 4) -> DataFrame:
-    """Articles stored while the capture table arrives in ``arrivals`` shares, each page parsed once."""
-    root = work_dir(spark, "stream-parse-once")
-    captures = load(spark, tables_dir, "captures")
-    job = StreamingIngest(spark, f"{root}/arrivals/*/*.parquet", root, load(spark, tables_dir, "start_pages"), seeds=tables_dir)
-    for arrival in range(1, arrivals + 1):
-        deliver(captures, f"{root}/arrivals", arrival, arrivals)
-        job.run()
-    return job.stored_articles().select(*schemas.ARTICLE_COLUMNS, "arrival", "story_page_id")
-
-
-@table_job
-def stream_restart_equivalence(spark: SparkSession, tables_dir: str, arrivals: int = 4,
-                               stop_at: int = 2) -> DataFrame:
-    """Compare an uninterrupted streaming ingest with one stopped and resumed.
-
-    The capture table arrives in ``arrivals`` shares. One stream processes each as
-    it comes; the other is stopped in the batch of share ``stop_at``, before that
-    is committed, and restarted from its checkpoint. Returns, per store, the rows
-    each stream stored and whether the two stores hold the same rows.
-    """
-    root = work_dir(spark, "stream-restart")
-    captures, start = load(spark, tables_dir, "captures"), load(spark, tables_dir, "start_pages")
-    whole, resumed = (
-        StreamingIngest(spark, f"{root}/arrivals/*/*.parquet", f"{root}/{name}", start, seeds=tables_dir)
-        for name in ("whole", "resumed")
-    )
-    for arrival in range(1, arrivals + 1):
-        deliver(captures, f"{root}/arrivals", arrival, arrivals)
-        whole.run()
-        if arrival == stop_at:
-            resumed.run(stop_after_batches=1)
-        resumed.run()
-    out = None
-    for name, a, b in (
-        ("authors", whole.stores.authors.read(), resumed.stores.authors.read()),
-        ("articles", whole.stores.articles.read(), resumed.stores.articles.read()),
-    ):
-        sides = a.withColumn("n", F.lit(1)).unionByName(b.withColumn("n", F.lit(-1)))
-        per_row = sides.groupBy(*a.columns).agg(
-            F.count_if(F.col("n") > 0).alias("u"), F.count_if(F.col("n") < 0).alias("r")
-        )
-        one = per_row.agg(
-            F.lit(name).alias("store"),
-            F.sum("u").alias("uninterrupted"),
-            F.sum("r").alias("restarted"),
-            F.every(F.col("u") == F.col("r")).alias("same_rows"),
-        )
-        out = one if out is None else out.unionByName(one)
-    return out

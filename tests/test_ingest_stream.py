@@ -9,7 +9,7 @@ from quillspark.operators import extract
 from quillspark.plans import capture_layout, ingest_queries
 from quillspark.plans.ingest import IngestPlan
 from quillspark.sources.tables import load
-from quillspark.streaming import ingest_stream
+from quillspark.streaming import ingest_stream, keyed_ingest
 
 
 @pytest.fixture(scope="module")
@@ -33,22 +33,43 @@ def arriving(spark, tmp_path_factory):
 
 
 def test_articles_are_stored_once_when_link_and_story_are_there(spark, arriving):
-    got = ingest_stream.parse_once_per_stream(spark, arriving).select("url", "title", "text", "arrival", "story_page_id")
+    got = keyed_ingest.parse_once_per_stream(spark, arriving).select("url", "title", "text", "arrival", "story_page_id")
     assert spark_rows(got) == {
         (f"{SITE}/article/1", "One", "before its link", 2, 4): 1,
     }
 
 
 def test_restarted_stream_stores_the_same(spark, arriving):
-    assert spark_rows(ingest_stream.stream_restart_equivalence(spark, arriving, arrivals=2)) == {
+    assert spark_rows(keyed_ingest.stream_restart_equivalence(spark, arriving, arrivals=2)) == {
         ("authors", 1, 1, True): 1,
         ("articles", 1, 1, True): 1,
     }
 
 
+def test_links_taken_back_and_stored_urls(spark, tmp_path):
+    # Arrivals: 3 | 1, 4 | 2, 5, 8, 11. Bo is no longer listed, and Ada's card moved, when the stories come.
+    tables = save(
+        spark, tmp_path, start=["/leaders/a"],
+        captures=[(3, "/leaders/a", listing(("Bo", "/author/bo"), ("Ada", "/author/ada")), 1),
+                  (1, "/author/bo", profile(("Bo's", "/article/1", "Today"), ("Both", "/article/2", "Today")), 2),
+                  (4, "/author/ada", profile(("Known", "/article/3", "Today"), ("Both too", "/article/2", "Today")), 2),
+                  (11, "/leaders/a", listing(("Ada L.", "/author/ada")), 3),
+                  (2, "/article/1", story("one"), 4), (5, "/article/2", story("two"), 4), (8, "/article/3", story("three"), 4)],
+        historic=[("h", f"{SITE}/article/3", "Known", None, None, "three", None)],
+    )
+    got = keyed_ingest.parse_once_per_stream(spark, tables, arrivals=3).select("url", "title", "author_url", "text", "arrival")
+    assert spark_rows(got) == {(f"{SITE}/article/2", "Both too", f"{SITE}/author/ada", "two", 3): 1}
+
+
+def test_replaced_captures_are_not_parsed(spark, tmp_path):
+    tables = save(spark, tmp_path, [(n, "/leaders/a", str(n), None if n == 9 else n % 3 + 1) for n in range(10)] + [(None, "/x", None, None)])
+    left = keyed_ingest.without_replaced(load(spark, tables, "captures")).select("page_id", "html")
+    assert spark_rows(left) == {(8, "8"): 1, (None, None): 1}
+
+
 def test_streamed_in_one_arrival_equals_the_batch_ingest(spark):
     odd = data_dir("odd")
-    streamed = ingest_stream.parse_once_per_stream(spark, odd, arrivals=1).drop("arrival", "story_page_id")
+    streamed = keyed_ingest.parse_once_per_stream(spark, odd, arrivals=1).drop("arrival", "story_page_id")
     assert spark_rows(streamed) == spark_rows(ingest_queries.ingest_new_articles(spark, odd))
     assert spark_rows(ingest_stream.stream_pending_urls(spark, odd)) == spark_rows(
         ingest_queries.ingest_pending_urls(spark, odd)
