@@ -23,10 +23,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .text import WHITE_SPACE
+
 # Weekday and month abbreviations recognised in date labels.
 WEEKDAYS = "mon|tue|wed|thu|fri|sat|sun"
 MONTHS = "jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec"
-LABEL_PATTERN = rf"(?i)^(?:{WEEKDAYS}),[\s\p{{Z}}]+({MONTHS})\.[\s\p{{Z}}]+([0-9]{{1,2}})\z"
+LABEL_PATTERN = rf"(?i)^(?:{WEEKDAYS}),[{WHITE_SPACE}]+({MONTHS})\.[{WHITE_SPACE}]+([0-9]{{1,2}})\z"
 # Day count of each month in a leap year, January first.
 LEAP_YEAR_MONTH_DAYS = [31, 29, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31]
 

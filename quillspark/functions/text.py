@@ -15,6 +15,13 @@ from pyspark.sql import functions as F
 # Runs of code points 9-13, 28-32 or above 127: the complement of the kept set.
 DIRTY_RUN = r"[^\x00-\x08\x0E-\x1B\x21-\x7F]+"
 
+# Any white space, line ends and separators of other scripts included; goes inside brackets.
+WHITE_SPACE = r"\s\p{Z}\x1C-\x1F\x85"
+
+
+def trim_white_space(c: Column) -> Column:
+    return F.regexp_replace(c, rf"^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+\z", "")
+
 
 def clean_text(c) -> Column:
     """Collapse whitespace and non-ASCII runs to one space, then trim spaces."""

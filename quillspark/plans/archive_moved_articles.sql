@@ -2,10 +2,10 @@
 -- valid 'Ddd, Mmm. d' label whose inferred publication date is before the cutoff.
 WITH parsed AS (
   SELECT a.*,
-         regexp_matches(update_date, '(?i)^(mon|tue|wed|thu|fri|sat|sun),[\s\p{Z}]+(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)\.[\s\p{Z}]+([0-9]{1,2})$') AS matched,
+         regexp_matches(update_date, '(?i)^(mon|tue|wed|thu|fri|sat|sun),[\s\p{Z}\x0B\x1C-\x1F\x{85}]+(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)\.[\s\p{Z}\x0B\x1C-\x1F\x{85}]+([0-9]{1,2})$') AS matched,
          (strpos('janfebmaraprmayjunjulaugsepoctnovdec',
-                 lower(regexp_extract(update_date, '(?i)^(mon|tue|wed|thu|fri|sat|sun),[\s\p{Z}]+(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)\.[\s\p{Z}]+([0-9]{1,2})$', 2))) + 2) // 3 AS m,
-         try_cast(regexp_extract(update_date, '(?i)^(mon|tue|wed|thu|fri|sat|sun),[\s\p{Z}]+(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)\.[\s\p{Z}]+([0-9]{1,2})$', 3) AS INTEGER) AS d,
+                 lower(regexp_extract(update_date, '(?i)^(mon|tue|wed|thu|fri|sat|sun),[\s\p{Z}\x0B\x1C-\x1F\x{85}]+(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)\.[\s\p{Z}\x0B\x1C-\x1F\x{85}]+([0-9]{1,2})$', 2))) + 2) // 3 AS m,
+         try_cast(regexp_extract(update_date, '(?i)^(mon|tue|wed|thu|fri|sat|sun),[\s\p{Z}\x0B\x1C-\x1F\x{85}]+(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)\.[\s\p{Z}\x0B\x1C-\x1F\x{85}]+([0-9]{1,2})$', 3) AS INTEGER) AS d,
          coalesce(seen_on + 1, DATE '2019-07-01') AS ref
   FROM articles a
 ), dated AS (

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import is_valid_label, label_or_capture_day
 from ..functions.links import SITE_ORIGIN, complete_link, is_author_link, origin_of, page_kind
-from ..functions.text import clean_text
+from ..functions.text import clean_text, trim_white_space
 from ..layout import DEFAULT_LAYOUT, Layout
 from ..operators import captures as cap
 from ..operators import extract
@@ -145,7 +145,7 @@ SUFFIXED_COUNT = r"^([0-9]+(?:\.[0-9]+)?|\.[0-9]+)([KkMm])$"
 
 
 def follower_count(text) -> "F.Column":
-    t = F.btrim(F.col(text) if isinstance(text, str) else text)
+    t = trim_white_space(F.col(text) if isinstance(text, str) else text)
     plain = F.replace(t, F.lit(","), F.lit("")).try_cast("decimal(38,0)")
     number = F.regexp_extract(t, SUFFIXED_COUNT, 1).try_cast("decimal(38,6)")
     scale = F.when(F.lower(F.regexp_extract(t, SUFFIXED_COUNT, 2)) == "k", F.lit(1000)).otherwise(

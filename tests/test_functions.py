@@ -10,6 +10,7 @@ from quillspark.functions.ids import url_id
 from quillspark.functions.links import complete_link, is_author_link, origin_of
 from quillspark.functions.text import clean_text
 from quillspark.plans.archive import stale_calendar, stale_month_day
+from quillspark.plans.extraction import follower_count
 from quillspark.plans.ingest import split_profile_labels
 
 
@@ -168,3 +169,10 @@ def test_publication_date_without_capture_day(spark, label, seen_on, expected):
     row = spark.createDataFrame([(label, seen_on)], "label string, seen string").select(
         published_on("label", F.col("seen").cast("date"), "2019-07-01").cast("string")).first()
     assert row[0] == expected
+
+
+def test_white_space_of_any_kind(spark):
+    spaces = [" ", "\t", "\n", "\x0b", "\x1c", "\x1f", "\x85", "\xa0", "\u2028", "\u3000"]
+    assert one_col(spark, [f"Thu,{s}Dec.{s}{s}20" for s in spaces], is_valid_label) == [True] * len(spaces)
+    assert one_col(spark, [f"{s}{s}1,204{s}" for s in spaces], follower_count) == [1204] * len(spaces)
+    assert one_col(spark, ["1 204", "\n", None, " 12.3K\n"], follower_count) == [None, None, None, 12300]
