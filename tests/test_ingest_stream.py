@@ -61,6 +61,20 @@ def test_links_taken_back_and_stored_urls(spark, tmp_path):
     assert spark_rows(got) == {(f"{SITE}/article/2", "Both too", f"{SITE}/author/ada", "two", 3): 1}
 
 
+def test_known_facts_are_kept_without_python_and_only_asked_urls_are_answered(spark, tmp_path):
+    tables = save(spark, tmp_path / "tables", [(1, "/x", "", 1)])
+    job = keyed_ingest.KeyedIngest(spark, "", str(tmp_path / "job"), load(spark, tables, "start_pages"))
+    rows = lambda data: spark.createDataFrame([(*row, None, None) for row in data], keyed_ingest.FACT)
+    page = lambda *time_and_id: (*time_and_id, "file", True, True, None, None)
+    job._ask(rows([("a", page(5, 1), None), ("a", page(None, 9), "ada"), ("b", page(5, 2), None)]))
+    job._ask(rows([("a", page(4, 7), "bo"), ("a", None, "ada")]))
+    answer = job._ask(rows([("a", None, None), ("new", None, None)]))
+    assert {r.url: (r.page and r.page.page_id, set(r.shown_by)) for r in answer.collect()} == {
+        "a": (1, {"ada", "bo"}), "new": (None, set())}
+    plans = [str(row) for row in job.known()._jdf.queryExecution().logical().toString().splitlines()]
+    assert any("Aggregate" in row for row in plans) and not any("Python" in row or "PySpark" in row for row in plans)
+
+
 def test_replaced_captures_are_not_parsed(spark, tmp_path):
     tables = save(spark, tmp_path, [(n, "/leaders/a", str(n), None if n == 9 else n % 3 + 1) for n in range(10)] + [(None, "/x", None, None)])
     left = keyed_ingest.without_replaced(load(spark, tables, "captures")).select("page_id", "html")
