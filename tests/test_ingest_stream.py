@@ -46,6 +46,14 @@ def test_restarted_stream_stores_the_same(spark, arriving):
     }
 
 
+def test_a_repeated_batch_that_was_stored_computes_nothing(spark, arriving, tmp_path, monkeypatch):
+    job = keyed_ingest.KeyedIngest(
+        spark, f"{arriving}/captures.parquet", str(tmp_path), load(spark, arriving, "start_pages"), seeds=arriving)
+    assert not job.run(stop_after_batches=1)
+    monkeypatch.setattr(job, "changes", None)
+    assert job.run() and job.stored_articles().count() == 1
+
+
 def test_links_taken_back_and_stored_urls(spark, tmp_path):
     # Arrivals: 3 | 1, 4 | 2, 5, 8, 11. Bo is no longer listed, and Ada's card moved, when the stories come.
     tables = save(
